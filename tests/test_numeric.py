@@ -5,8 +5,13 @@ from __future__ import annotations
 import random
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
+import math
+
+from pyspark.sql import functions as F
+
 from tidewater.functions.numeric import (
-    round_away_shortest, round_even_exact, round_half_away_2, round_whole_away, truncate_whole,
+    HALF_AWAY, HALF_EVEN, round_away_shortest, round_even_exact, round_half_away_2, round_whole_away,
+    rounding_overflows, truncate_whole, with_rounded,
 )
 
 FOUR = Decimal("0.0001")
@@ -54,3 +59,42 @@ def test_random_doubles_match_exact_rules(spark):
         assert r["e"] == _fit(Decimal(x).quantize(FOUR, ROUND_HALF_EVEN)), x
         assert r["a"] == _fit(Decimal(repr(x)).quantize(FOUR, ROUND_HALF_UP)), x
         assert r["m"] == float(Decimal(x * 100).quantize(Decimal(1), ROUND_HALF_UP)) / 100, x
+
+
+def _near_threshold():
+    values = []
+    for start in (99999999.99995, 99999999.9999, 1e8, 1e9):
+        x = start
+        for _ in range(6):
+            x = math.nextafter(x, 0)
+        for _ in range(13):
+            values += [x, -x]
+            x = math.nextafter(x, math.inf)
+    return values
+
+
+def test_overflow_threshold_matches_rounding(spark):
+    df = spark.createDataFrame([(v,) for v in _near_threshold() + [12.5, 0.0, None]], "x double")
+    rows = df.select(
+        "x",
+        round_even_exact("x").isNull().alias("even_null"), round_away_shortest("x").isNull().alias("away_null"),
+        rounding_overflows("x", HALF_EVEN).alias("even_over"), rounding_overflows("x", HALF_AWAY).alias("away_over"),
+    ).collect()
+    for r in rows:
+        if r["x"] is None:
+            assert r["even_over"] is None and r["away_over"] is None
+            continue
+        assert r["even_null"] == r["even_over"], r["x"]
+        assert r["away_null"] == r["away_over"], r["x"]
+        assert r["even_over"] == (abs(Decimal(r["x"]).quantize(FOUR, ROUND_HALF_EVEN)) >= Decimal(10 ** 8)), r["x"]
+
+
+def test_staged_rounding_equals_inline(spark):
+    rng = random.Random(5)
+    values = [rng.uniform(-1e6, 1e6) for _ in range(2000)] + _near_threshold() + [None, float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    staged = with_rounded(df, {"e": ("x", HALF_EVEN), "a": ("x", HALF_AWAY)})
+    assert staged.columns == ["x", "e", "a"]
+    inline = staged.select("x", "e", "a", round_even_exact("x").alias("e2"), round_away_shortest("x").alias("a2"))
+    mismatches = inline.where(~F.col("e").eqNullSafe(F.col("e2")) | ~F.col("a").eqNullSafe(F.col("a2"))).count()
+    assert mismatches == 0

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import as_utc_instant, epoch_micros_utc
 from tidewater.functions.numeric import (
-    round_away_shortest, round_even_exact, round_whole_away, truncate_whole,
+    HALF_AWAY, HALF_EVEN, round_whole_away, rounding_overflows, truncate_whole, with_rounded,
 )
 from tidewater.operators.joins import broadcast_if_small
 
@@ -94,24 +94,38 @@ def _usable(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
-def _rounded_prices(policy: str) -> dict[str, Column]:
-    rounder = round_away_shortest if policy == LENIENT else round_even_exact
-    return {c: F.when(_usable(c), rounder(c)) for c in PRICE_FIELDS}
+ROUNDED_PREFIX = "rounded_"
 
 
-def _rounded_volume(policy: str) -> Column:
-    return round_whole_away("volume") if policy == LENIENT else truncate_whole("volume")
+def _rounded(c: str) -> Column:
+    return F.col(f"{ROUNDED_PREFIX}{c}")
+
+
+def with_policy_values(df: DataFrame, policy: str) -> DataFrame:
+    """Add ``rounded_<field>`` for the four prices and the volume under ``policy``.
+
+    Lenient prices round half away from zero on the shortest decimal form,
+    strict prices half to even on the exact value; lenient volume rounds half
+    away, strict volume truncates.  Null, NaN and values that do not fit give null.
+    """
+    rule = HALF_AWAY if policy == LENIENT else HALF_EVEN
+    df = with_rounded(df, {f"{ROUNDED_PREFIX}{c}": (c, rule) for c in PRICE_FIELDS})
+    volume = round_whole_away("volume") if policy == LENIENT else truncate_whole("volume")
+    return df.withColumn(f"{ROUNDED_PREFIX}volume", F.when(_usable("volume"), volume))
 
 
 def reject_reason(policy: str = LENIENT) -> Column:
     """Why a counted response is rejected, or null when it is accepted.
 
-    The provider's error message is the reason when there is one, whole.
+    The provider's error message is the reason when there is one, whole.  The
+    test is stated on the response's own values (the overflow of a rounding
+    is a threshold on the magnitude), so a filter on it stays small when
+    Catalyst pushes it below the rounding.
     """
-    rounded = _rounded_prices(policy)
+    rule = HALF_AWAY if policy == LENIENT else HALF_EVEN
     too_large = F.lit(False)
     for c in PRICE_FIELDS:
-        too_large = too_large | (_usable(c) & rounded[c].isNull())
+        too_large = too_large | (_usable(c) & rounding_overflows(c, rule))
     reason = (F.when(F.col("fetch_error").isNotNull(), F.col("fetch_error"))
               .when(F.col("position").isNull(), F.lit(REASON_UNKNOWN_TICKER))
               .when(F.length("ticker") > MAX_TICKER_LENGTH, F.lit(REASON_TICKER_TOO_LONG))
@@ -122,24 +136,23 @@ def reject_reason(policy: str = LENIENT) -> Column:
         for c in ("open", "high", "low", "volume"):
             missing = missing | ~_usable(c)
         reason = reason.when(missing, F.lit(REASON_MISSING_FIELD))
-        reason = reason.when(_usable("volume") & _rounded_volume(policy).isNull(), F.lit(REASON_VALUE_TOO_LARGE))
+        reason = reason.when(_usable("volume") & truncate_whole("volume").isNull(), F.lit(REASON_VALUE_TOO_LARGE))
     return reason.when(too_large, F.lit(REASON_VALUE_TOO_LARGE))
 
 
 def validated(responses: DataFrame, tickers: DataFrame, policy: str = LENIENT) -> DataFrame:
-    """Counted responses with their list position and reject reason (null when accepted)."""
-    listed = with_listing(counted_responses(responses), tickers)
+    """Counted responses with their list position, policy values and reject reason (null when accepted)."""
+    listed = with_policy_values(with_listing(counted_responses(responses), tickers), policy)
     return listed.withColumn("reason", reject_reason(policy))
 
 
-def to_history(accepted: DataFrame, policy: str = LENIENT) -> DataFrame:
-    """Accepted responses as history rows: rounded decimals, whole volume, id and collection time."""
-    rounded = _rounded_prices(policy)
+def to_history(accepted: DataFrame) -> DataFrame:
+    """Accepted, validated responses as history rows: rounded decimals, whole volume, id and collection time."""
     return accepted.select(
         quote_id("slot", "position").alias("id"),
         F.col("ticker"),
-        *[rounded[c].cast("decimal(12,4)").alias(c) for c in PRICE_FIELDS],
-        F.when(_usable("volume"), _rounded_volume(policy)).cast("long").alias("volume"),
+        *[_rounded(c).cast("decimal(12,4)").alias(c) for c in PRICE_FIELDS],
+        _rounded("volume").cast("long").alias("volume"),
         collected_at("slot").alias("collected_at"),
     )
 
@@ -147,7 +160,7 @@ def to_history(accepted: DataFrame, policy: str = LENIENT) -> DataFrame:
 def accepted_quotes(responses: DataFrame, tickers: DataFrame, policy: str = LENIENT) -> DataFrame:
     """History rows for every accepted (ticker, slot) under ``policy``."""
     checked = validated(responses, tickers, policy)
-    return to_history(checked.where(F.col("reason").isNull()), policy)
+    return to_history(checked.where(F.col("reason").isNull()))
 
 
 def rejected_quotes(responses: DataFrame, tickers: DataFrame, policy: str = LENIENT) -> DataFrame:
@@ -197,9 +210,9 @@ def pair_ids(responses: DataFrame, tickers: DataFrame) -> DataFrame:
 def price_roundings(responses: DataFrame) -> DataFrame:
     """Both price roundings for every response with a usable price below 10^8."""
     usable = responses.where(_usable("price") & (F.abs("price") < F.lit(1.0e8)))
-    return usable.select("ticker", "slot", "received_at", "price",
-                         round_even_exact("price").alias("price_even"),
-                         round_away_shortest("price").alias("price_away"))
+    rounded = with_rounded(usable.select("ticker", "slot", "received_at", "price"),
+                           {"price_even": ("price", HALF_EVEN), "price_away": ("price", HALF_AWAY)})
+    return rounded.select("ticker", "slot", "received_at", "price", "price_even", "price_away")
 
 
 def volume_roundings(responses: DataFrame) -> DataFrame:

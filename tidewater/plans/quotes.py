@@ -43,7 +43,7 @@ def quote_batch_outcome_job(spark: SparkSession, source_dir: str) -> DataFrame:
     responses, tickers = _inputs(spark, source_dir)
     root = work_root(spark, "quote-outcomes")
     checked = quotes.validated(responses, tickers, quotes.LENIENT).checkpoint()
-    accepted = quotes.to_history(checked.where(F.col("reason").isNull()), quotes.LENIENT)
+    accepted = quotes.to_history(checked.where(F.col("reason").isNull()))
     history.write_batches(accepted, f"{root}/history")
     outcomes = quotes.batch_outcomes(checked)
     history.write_batches(outcomes, f"{root}/outcomes", time_column="collected_at")
