@@ -1,60 +1,131 @@
-"""The quote history table: creation, idempotent per-batch writes, clustered layout and reads.
-
-The history is a Parquet folder partitioned by ``batch`` (Unix seconds of the
-batch's collection time).  Writing a batch replaces exactly its own partition
-(dynamic partition overwrite), so rows of other batches are never rewritten
-and a retried batch leaves one copy of its rows.  Readers name the columns
-they want and pass the schema, so an empty history reads as zero rows.
+"""The quote history table: creation, appends, per-batch replaces, clustered layout and reads.
+
+The history is a Parquet folder partitioned by ``month``, the first day of
+the UTC calendar month of ``collected_at``.  A month holds at most ~2,900
+batches of the polled tickers, so partitions stay few and large enough even
+when the feed is sparse, and a read of recent quotes prunes to one or two
+folders.  Three ways of writing keep the table's key ``(ticker, collected_at)``
+unique:
+
+* ``write_months`` replaces whole months present in a DataFrame (bulk rebuilds);
+* ``append_new`` only adds rows whose key is not stored yet: stored rows are
+  never rewritten, and a batch retried after a failure adds nothing twice
+  (Spark commits a write's files at job end, so a failed attempt leaves none);
+* ``replace_keys`` stores a batch so that its rows supersede stored rows of
+  the same key.  Rows of new keys are appended; only months where the batch
+  supersedes a stored row (a late or retried response) are rewritten.
+
+Readers pass the schema, so an empty history reads as zero rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.quotes import HISTORY_COLUMNS, HISTORY_SCHEMA
 
-BATCH_COLUMN = "batch"
+PARTITION_COLUMN = "month"
+KEY_COLUMNS = ("ticker", "collected_at")
+SECONDS_PER_DAY = 86_400
+
+
+def month_of(time_column: str = "collected_at") -> Column:
+    """Partition key of a row: first day of the UTC month of its collection time (any session zone)."""
+    utc_day = F.date_from_unix_date(
+        F.floor(F.unix_seconds(F.col(time_column)) / F.lit(SECONDS_PER_DAY)).cast("int"))
+    return F.trunc(utc_day, "month")
 
 
-def batch_of(time_column: str = "collected_at"):
-    """Partition key of a row: Unix seconds of its (zoned) collection time."""
-    return F.unix_seconds(F.col(time_column)).alias(BATCH_COLUMN)
+def _stored_schema(schema: str) -> str:
+    return f"{schema}, {PARTITION_COLUMN} date"
 
 
 def ensure_history(spark: SparkSession, location: str) -> str:
     """Create an empty typed history at ``location`` if nothing is there; existing rows are kept."""
-    empty = spark.createDataFrame([], f"{HISTORY_SCHEMA}, {BATCH_COLUMN} bigint")
-    empty.write.mode("ignore").partitionBy(BATCH_COLUMN).parquet(location)
+    empty = spark.createDataFrame([], _stored_schema(HISTORY_SCHEMA))
+    empty.write.mode("ignore").partitionBy(PARTITION_COLUMN).parquet(location)
     return location
 
 
 def read_history(spark: SparkSession, location: str) -> DataFrame:
     """The history's rows with its eight columns."""
-    return read_batches(spark, location, HISTORY_COLUMNS, HISTORY_SCHEMA)
+    return read_months(spark, location, HISTORY_COLUMNS, HISTORY_SCHEMA)
+
+
+def read_months(spark: SparkSession, location: str, columns: Sequence[str], schema: str) -> DataFrame:
+    """Read a month-partitioned table and keep ``columns`` (the partition key is dropped)."""
+    return spark.read.schema(_stored_schema(schema)).parquet(location).select(*columns)
 
 
-def read_batches(spark: SparkSession, location: str, columns: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Read a batch-partitioned table and keep ``columns`` (the partition key is dropped)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
-    return reader.parquet(location).select(*columns)
+def _keyed(df: DataFrame, time_column: str) -> DataFrame:
+    # One task per month: each month folder gets one file per write instead of one per task.
+    keyed = df.withColumn(PARTITION_COLUMN, month_of(time_column))
+    return keyed.repartition(F.col(PARTITION_COLUMN))
 
 
-def write_batches(df: DataFrame, location: str, time_column: str = "collected_at") -> str:
-    """Write rows into their batch partitions, replacing only the partitions present in ``df``."""
-    (df.withColumn(BATCH_COLUMN, batch_of(time_column))
-     .write.mode("overwrite")
+def _append(df: DataFrame, location: str, time_column: str = "collected_at") -> None:
+    (_keyed(df, time_column).write.mode("append").option("compression", "snappy")
+     .partitionBy(PARTITION_COLUMN).parquet(location))
+
+
+def write_months(df: DataFrame, location: str, time_column: str = "collected_at") -> str:
+    """Write rows into their month partitions, replacing only the months present in ``df``."""
+    (_keyed(df, time_column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
-     .partitionBy(BATCH_COLUMN)
+     .partitionBy(PARTITION_COLUMN)
      .parquet(location))
     return location
 
 
+def _stored_in_months(spark: SparkSession, location: str, months: DataFrame) -> DataFrame:
+    """Stored rows (with ``month``) of the given months; the semi-join on the partition key prunes the rest."""
+    stored = spark.read.schema(_stored_schema(HISTORY_SCHEMA)).parquet(location)
+    return stored.join(broadcast_if_small(months), PARTITION_COLUMN, "left_semi")
+
+
+def _batch_months(batch: DataFrame) -> DataFrame:
+    return batch.select(month_of("collected_at").alias(PARTITION_COLUMN)).distinct()
+
+
+def append_new(spark: SparkSession, rows: DataFrame, location: str) -> str:
+    """Append the rows whose (ticker, collected_at) is not stored yet; stored rows are untouched."""
+    ensure_history(spark, location)
+    batch = rows.select(*HISTORY_COLUMNS).checkpoint()
+    stored_keys = _stored_in_months(spark, location, _batch_months(batch)).select(*KEY_COLUMNS)
+    _append(batch.join(stored_keys, list(KEY_COLUMNS), "left_anti"), location)
+    return location
+
+
+def replace_keys(spark: SparkSession, rows: DataFrame, location: str) -> str:
+    """Store ``rows`` so that they supersede stored rows with the same (ticker, collected_at).
+
+    Keys not stored yet are appended.  A month where the batch supersedes a
+    stored row is rewritten from its kept rows and the batch's rows; the
+    merged month is checkpointed to the shared folder first, so the overwrite
+    never reads files it is replacing.
+    """
+    ensure_history(spark, location)
+    batch = rows.select(*HISTORY_COLUMNS).withColumn(PARTITION_COLUMN, month_of()).checkpoint()
+    stored = _stored_in_months(spark, location, batch.select(PARTITION_COLUMN).distinct())
+    superseded = stored.join(batch.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_semi")
+    rewrite = superseded.select(PARTITION_COLUMN).distinct().checkpoint()
+    if rewrite.isEmpty():
+        _append(batch.drop(PARTITION_COLUMN), location)
+        return location
+    months = broadcast_if_small(rewrite)
+    kept = (stored.join(months, PARTITION_COLUMN, "left_semi")
+            .join(batch.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti"))
+    merged = kept.unionByName(batch.join(months, PARTITION_COLUMN, "left_semi")).drop(PARTITION_COLUMN).checkpoint()
+    _append(batch.join(months, PARTITION_COLUMN, "left_anti").drop(PARTITION_COLUMN), location)
+    write_months(merged, location)
+    return location
+
+
 def write_clustered(df: DataFrame, location: str) -> str:
     """Store history rows ordered by ticker, newest first, replacing the location.
 

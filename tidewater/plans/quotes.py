@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import history, quotes
 from tidewater.session import configure, work_root
-from tidewater.sources.lake import source_table
+from tidewater.sources.lake import read_table, source_table, write_table
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -44,10 +44,10 @@ def quote_batch_outcome_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_root(spark, "quote-outcomes")
     checked = quotes.validated(responses, tickers, quotes.LENIENT).checkpoint()
     accepted = quotes.to_history(checked.where(F.col("reason").isNull()))
-    history.write_batches(accepted, f"{root}/history")
+    history.write_months(accepted, f"{root}/history")
     outcomes = quotes.batch_outcomes(checked)
-    history.write_batches(outcomes, f"{root}/outcomes", time_column="collected_at")
-    return history.read_batches(spark, f"{root}/outcomes", quotes_outcome_columns())
+    write_table(outcomes, f"{root}/outcomes")
+    return read_table(spark, f"{root}/outcomes").select(*quotes_outcome_columns())
 
 
 def quotes_outcome_columns() -> tuple[str, ...]:
