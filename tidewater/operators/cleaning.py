@@ -60,6 +60,19 @@ def project_orders(bronze_orders: DataFrame) -> DataFrame:
     )
 
 
+ORDER_TIME_COLUMNS = {
+    "order_purchase_timestamp": "purchase_ts",
+    "order_approved_at": "approved_ts",
+    "order_delivered_customer_date": "delivered_ts",
+    "order_estimated_delivery_date": "estimated_ts",
+}
+
+
+def typed_order_times(orders: DataFrame) -> DataFrame:
+    """order_id and the four silver times, strictly cast (text or timestamps in, ``timestamp_ntz`` out)."""
+    return orders.select("order_id", *[strict_timestamp(src, src).alias(out) for src, out in ORDER_TIME_COLUMNS.items()])
+
+
 def clean_orders(bronze_orders: DataFrame) -> DataFrame:
     """Silver orders: rows with an order id, customer id and purchase time, typed and normalized."""
     return project_orders(require_columns(bronze_orders, ORDER_KEY_COLUMNS))

@@ -101,25 +101,32 @@ def append_new(spark: SparkSession, rows: DataFrame, location: str) -> str:
     return location
 
 
-def replace_keys(spark: SparkSession, rows: DataFrame, location: str) -> str:
+def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
+                 removed_keys: DataFrame | None = None) -> str:
     """Store ``rows`` so that they supersede stored rows with the same (ticker, collected_at).
 
-    Keys not stored yet are appended.  A month where the batch supersedes a
-    stored row is rewritten from its kept rows and the batch's rows; the
+    ``removed_keys`` (ticker, collected_at) are deleted from the history.  Keys
+    not stored yet are appended.  A month where the batch supersedes or removes
+    a stored row is rewritten from its kept rows and the batch's rows; the
     merged month is checkpointed to the shared folder first, so the overwrite
     never reads files it is replacing.
     """
     ensure_history(spark, location)
+    keys = list(KEY_COLUMNS)
     batch = rows.select(*HISTORY_COLUMNS).withColumn(PARTITION_COLUMN, month_of()).checkpoint()
-    stored = _stored_in_months(spark, location, batch.select(PARTITION_COLUMN).distinct())
-    superseded = stored.join(batch.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_semi")
+    touched = batch.select(*keys)
+    if removed_keys is not None:
+        touched = touched.unionByName(removed_keys.select(*keys))
+    touched = touched.withColumn(PARTITION_COLUMN, month_of()).checkpoint()
+    stored = _stored_in_months(spark, location, touched.select(PARTITION_COLUMN).distinct())
+    superseded = stored.join(touched.select(*keys), keys, "left_semi")
     rewrite = superseded.select(PARTITION_COLUMN).distinct().checkpoint()
     if rewrite.isEmpty():
         _append(batch.drop(PARTITION_COLUMN), location)
         return location
     months = broadcast_if_small(rewrite)
     kept = (stored.join(months, PARTITION_COLUMN, "left_semi")
-            .join(batch.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti"))
+            .join(touched.select(*keys), keys, "left_anti"))
     merged = kept.unionByName(batch.join(months, PARTITION_COLUMN, "left_semi")).drop(PARTITION_COLUMN).checkpoint()
     _append(batch.join(months, PARTITION_COLUMN, "left_anti").drop(PARTITION_COLUMN), location)
     write_months(merged, location)

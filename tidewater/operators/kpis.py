@@ -113,13 +113,16 @@ def state_order(df: DataFrame) -> DataFrame:
 
 def state_kpis(silver_orders: DataFrame, silver_customers: DataFrame, approximate: bool = False) -> DataFrame:
     """State gold: delivered orders per customer state, most orders first."""
-    joined = delivered_with_customers(silver_orders, silver_customers)
-    agg = joined.groupBy("state").agg(
+    return state_order(state_aggregate(delivered_with_customers(silver_orders, silver_customers), approximate))
+
+
+def state_aggregate(delivered: DataFrame, approximate: bool = False) -> DataFrame:
+    """State KPIs of delivered order rows that carry their customer's ``state`` (unordered)."""
+    return delivered.groupBy("state").agg(
         _distinct("order_id", approximate).cast("long").alias("order_count"),
         _distinct("customer_id", approximate).cast("long").alias("customer_count"),
         round_half_away_2(F.avg("days_to_deliver")).alias("avg_delivery_days"),
     )
-    return state_order(agg)
 
 
 def headline_results(silver_orders: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Lake layout: where each layer's tables live.
 
 A lake is a root folder (local, HDFS or ``s3a://``) with one sub-folder per
-layer and one Parquet folder per table::
+layer, optionally a dataset folder, and one Parquet folder per table::
 
-    <root>/bronze/orders   <root>/silver/orders   <root>/gold/monthly_kpis
+    <root>/bronze/orders         <root>/silver/orders         <root>/gold/monthly_kpis
+    <root>/bronze/shop/orders    (with dataset "shop")
+
+Catalog requests name locations relative to the lake as ``lake://<path>``;
+``Lake.resolve`` turns them into paths under the root.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from dataclasses import dataclass
 
 from tidewater.sources.lake import ObjectStore
 
+LAKE_SCHEME = "lake://"
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
@@ -35,9 +40,17 @@ class Lake:
 
     root: str
     store: ObjectStore | None = None
+    dataset: str | None = None
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+        middle = f"/{self.dataset}" if self.dataset else ""
+        return f"{self.root.rstrip('/')}/{layer}{middle}/{table}"
+
+    def resolve(self, location: str) -> str:
+        """A ``lake://`` location as a path under the root; other locations are returned unchanged."""
+        if location.startswith(LAKE_SCHEME):
+            return f"{self.root.rstrip('/')}/{location[len(LAKE_SCHEME):].strip('/')}"
+        return location
 
     def bronze(self, entity: str) -> str:
         return self.path(BRONZE, entity)

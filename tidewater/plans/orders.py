@@ -18,7 +18,8 @@ from tidewater.functions.text import normalize_lower, normalize_upper, strip_spa
 from tidewater.operators import cleaning, kpis, quality
 from tidewater.plans.layers import Lake
 from tidewater.session import configure, work_root
-from tidewater.sources.lake import read_table, source_table, write_table
+from tidewater.operators import serving
+from tidewater.sources.lake import ObjectStore, read_table, source_table, write_table
 
 RAW_TABLES = ("order_feed", "customer_feed", "product_feed", "order_line_feed", "quote_feed")
 
@@ -266,3 +267,14 @@ def check_state_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality check: state gold holds at least 20 states."""
     gold = kpis.state_kpis(_silver_orders(spark, source_dir), _silver_customers(spark, source_dir))
     return quality.check_state_coverage(gold)
+
+
+def parquet_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw order table read as a lake table; object-store settings come from the session configuration."""
+    configure(spark)
+    return read_table(spark, f"{source_dir.rstrip('/')}/order_feed.parquet", ObjectStore.from_conf(spark))
+
+
+def conform_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly gold conformed to the served table's types (a value that would change fails the job)."""
+    return serving.conform(kpis.monthly_kpis(_silver_orders(spark, source_dir)), serving.MONTHLY_SERVED)

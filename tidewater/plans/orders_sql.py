@@ -236,3 +236,13 @@ QUALITY_SUITE_SQL = (f"SELECT * FROM ({CHECK_NOT_EMPTY_SQL}) UNION ALL SELECT *
 
 CLEAN_ORDERS_SQL = SILVER_ORDERS_SQL
 CLEAN_CUSTOMERS_SQL = SILVER_CUSTOMERS_SQL
+
+PARQUET_SCAN_SQL = "SELECT * FROM order_feed"
+
+CONFORM_TYPES_SQL = f"""
+SELECT month_start, CAST(order_count AS INTEGER) AS order_count, CAST(customer_count AS INTEGER) AS customer_count,
+       CAST(avg_delivery_days AS DECIMAL(18,2)) AS avg_delivery_days,
+       CAST(delivered_count AS INTEGER) AS delivered_count, CAST(canceled_count AS INTEGER) AS canceled_count,
+       CAST(delivered_pct AS DECIMAL(18,2)) AS delivered_pct
+FROM ({MONTHLY_KPIS_SQL})
+"""

@@ -22,6 +22,19 @@ class ObjectStore:
     path_style: bool = True
     tls: bool = False
 
+    @classmethod
+    def from_conf(cls, spark: SparkSession, prefix: str = "tidewater.store.") -> "ObjectStore | None":
+        """Settings from the session (``tidewater.store.endpoint``, ``.access_key``, ``.secret_key``,
+        ``.path_style``, ``.tls``); None when no endpoint is configured."""
+        endpoint = spark.conf.get(f"{prefix}endpoint", None)
+        if not endpoint:
+            return None
+        return cls(endpoint=endpoint,
+                   access_key=spark.conf.get(f"{prefix}access_key", ""),
+                   secret_key=spark.conf.get(f"{prefix}secret_key", ""),
+                   path_style=spark.conf.get(f"{prefix}path_style", "true").lower() == "true",
+                   tls=spark.conf.get(f"{prefix}tls", "false").lower() == "true")
+
     def options(self) -> dict[str, str]:
         """Hadoop S3A options for a ``DataFrameReader``/``DataFrameWriter``."""
         endpoint = self.endpoint
