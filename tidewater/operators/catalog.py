@@ -83,6 +83,9 @@ def register_tables(spark: SparkSession, requests: DataFrame, lake: Lake,
     registered: list[int] = []
     for row in first.collect():
         name = f"{row['catalog_name']}.{row['schema_name']}.{row['table_name']}"
+        if row["table_name"] is None or row["storage_location"] is None:
+            errors.append(f"{name}: a table request needs a table name and a location")
+            continue
         if not spark.catalog.databaseExists(f"{spark_catalog_of(row['catalog_name'], catalogs)}.{row['schema_name']}"):
             errors.append(f"{name}: namespace {row['schema_name']} does not exist")
             continue
