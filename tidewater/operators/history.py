@@ -117,10 +117,10 @@ def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
     touched = batch.select(*keys)
     if removed_keys is not None:
         touched = touched.unionByName(removed_keys.select(*keys))
-    touched = touched.withColumn(PARTITION_COLUMN, month_of()).checkpoint()
+    touched = touched.withColumn(PARTITION_COLUMN, month_of())
     stored = _stored_in_months(spark, location, touched.select(PARTITION_COLUMN).distinct())
     superseded = stored.join(touched.select(*keys), keys, "left_semi")
-    rewrite = superseded.select(PARTITION_COLUMN).distinct().checkpoint()
+    rewrite = superseded.select(PARTITION_COLUMN).distinct()
     if rewrite.isEmpty():
         _append(batch.drop(PARTITION_COLUMN), location)
         return location

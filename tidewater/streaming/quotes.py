@@ -72,11 +72,12 @@ def update_latest(spark: SparkSession, location: str, history_location: str,
     spark.createDataFrame([], LATEST_SCHEMA).write.mode("ignore").parquet(location)
     stored = spark.read.schema(LATEST_SCHEMA).parquet(location)
     keys = list(history.KEY_COLUMNS)
-    lost = stored.join(removed_keys.select(*keys), keys, "left_semi").select("ticker")
-    lost_tickers = broadcast_if_small(lost.distinct())
-    reread = history.read_history(spark, history_location).join(lost_tickers, "ticker", "left_semi")
-    still = stored.join(lost_tickers, "ticker", "left_anti")
-    candidates = still.unionByName(accepted).unionByName(reread)
+    lost = stored.join(removed_keys.select(*keys), keys, "left_semi").select("ticker").distinct()
+    candidates = stored.unionByName(accepted)
+    if not lost.isEmpty():
+        lost_tickers = broadcast_if_small(lost)
+        reread = history.read_history(spark, history_location).join(lost_tickers, "ticker", "left_semi")
+        candidates = stored.join(lost_tickers, "ticker", "left_anti").unionByName(accepted).unionByName(reread)
     newest = history.latest_per_ticker(candidates).select(*quotes.HISTORY_COLUMNS).checkpoint()
     newest.coalesce(1).write.mode("overwrite").option("compression", "snappy").parquet(location)
 
@@ -86,7 +87,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tickers:
     """Validate one micro-batch of responses and store its results (see the module notes)."""
     persisted = batch.checkpoint()
     checked = quotes.validated(persisted, tickers, quotes.LENIENT).checkpoint()
-    accepted = quotes.to_history(checked.where(F.col("reason").isNull())).checkpoint()
+    accepted = quotes.to_history(checked.where(F.col("reason").isNull()))
     rejected = checked.where(F.col("reason").isNotNull())
     removed = rejected.select("ticker", quotes.collected_at("slot").alias("collected_at"))
     history.replace_keys(spark, accepted, locations["history"], removed_keys=removed)
