@@ -62,9 +62,11 @@ def read_months(spark: SparkSession, location: str, columns: Sequence[str], sche
 
 
 def _keyed(df: DataFrame, time_column: str) -> DataFrame:
-    # One task per month: each month folder gets one file per write instead of one per task.
+    # Rebalance on the month: each month folder gets few files, and adaptive
+    # execution splits a month too large for one task instead of writing it
+    # from a single one.
     keyed = df.withColumn(PARTITION_COLUMN, month_of(time_column))
-    return keyed.repartition(F.col(PARTITION_COLUMN))
+    return keyed.hint("rebalance", F.col(PARTITION_COLUMN))
 
 
 def _append(df: DataFrame, location: str, time_column: str = "collected_at") -> None:

@@ -181,7 +181,9 @@ def _incremental_paths(lake: Lake) -> dict[str, str]:
 
 
 def _replace_partitions(df: DataFrame, location: str, columns: tuple[str, ...], store=None) -> None:
-    writer = (df.repartition(*[F.col(c) for c in columns]).write.mode("overwrite")
+    # Rebalanced on the partition columns: few files per partition, while
+    # adaptive execution splits a large export or month over several tasks.
+    writer = (df.hint("rebalance", *[F.col(c) for c in columns]).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
               .partitionBy(*columns))
     if store is not None:
