@@ -1,10 +1,10 @@
 """The 15-minute quote capture as a Structured Streaming job.
 
 Provider responses arrive as a stream (files of responses in arrival order, or
-any streaming DataFrame with the response schema).  Each micro-batch is
-persisted to the shared checkpoint folder first, so the split into accepted
-and rejected rows reads one fixed copy even when the source cannot replay.
-Then, in this order:
+any streaming DataFrame with the response schema).  Each micro-batch is read
+once: its validated rows are persisted to the shared checkpoint folder, so the
+split into accepted and rejected rows reads one fixed copy even when the
+source cannot replay.  Then, in this order:
 
 1. counted responses are validated under the lenient policy;
 2. accepted rows are stored in the history so that a late or retried response
@@ -85,8 +85,7 @@ def update_latest(spark: SparkSession, location: str, history_location: str,
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tickers: DataFrame,
                   locations: dict[str, str]) -> None:
     """Validate one micro-batch of responses and store its results (see the module notes)."""
-    persisted = batch.checkpoint()
-    checked = quotes.validated(persisted, tickers, quotes.LENIENT).checkpoint()
+    checked = quotes.validated(batch, tickers, quotes.LENIENT).checkpoint()
     accepted = quotes.to_history(checked.where(F.col("reason").isNull()))
     rejected = checked.where(F.col("reason").isNotNull())
     removed = rejected.select("ticker", quotes.collected_at("slot").alias("collected_at"))
