@@ -5,9 +5,10 @@ runtime settings the jobs rely on (UTC session zone, adaptive execution with
 skew-join splitting); it only touches SQL settings that can change at run time.
 
 ``work_root`` returns the shared folder for intermediate tables and streaming
-checkpoints.  On a cluster that is the folder named by ``spark.checkpoint.dir``;
-only when the setting is unset (local runs and tests) is a fresh local folder
-created and registered as the checkpoint directory.
+checkpoints.  On a cluster that is the folder named by ``spark.checkpoint.dir``,
+which must then be set: executors can be lost, so intermediate tables never
+live on one machine's disk.  Only a local-mode session with the setting unset
+(development and tests) gets a fresh local folder as its checkpoint directory.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def local_session(app_name: str = "tidewater", cores: int = 8, shuffle_partition
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, creating a local one only if unset."""
+    """The cluster's shared checkpoint folder; a local one only for an unset local-mode session."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -62,6 +63,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a shared folder when running on a cluster")
     local = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
