@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,8 @@ from tidewater.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("tidewater-tests", cores=8, shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="tidewater-warehouse-")
+    session = local_session("tidewater-tests", cores=8, shuffle_partitions=8, warehouse_dir=warehouse)
     yield session
     session.stop()
 

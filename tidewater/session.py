@@ -36,8 +36,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app_name: str = "tidewater", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for development and tests (UI off, UTC, AQE on)."""
+def local_session(app_name: str = "tidewater", cores: int = 8, shuffle_partitions: int = 8,
+                  warehouse_dir: str | None = None) -> SparkSession:
+    """A local session for development and tests (UI off, UTC, AQE on).
+
+    ``warehouse_dir`` places the catalog's managed tables; tests pass a fresh
+    folder so that registered namespaces do not land in the working directory.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -47,6 +52,8 @@ def local_session(app_name: str = "tidewater", cores: int = 8, shuffle_partition
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if warehouse_dir is not None:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     for key, value in RUNTIME_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
