@@ -112,10 +112,10 @@ def test_stream_with_restart_equals_batch_policy(spark):
     assert _sorted(history.read_history(spark, locations["history"])) == _sorted(expected)
     latest = spark.read.schema(stream.LATEST_SCHEMA).parquet(locations["latest"])
     assert _sorted(latest) == _sorted(history.latest_per_ticker(expected).select(*quotes.HISTORY_COLUMNS))
-    rejects = spark.read.schema(stream.REJECT_SCHEMA).parquet(locations["rejects"])
+    rejects = stream.read_log(spark, locations["rejects"], stream.REJECT_SCHEMA)
     reasons = {(r["ticker"], r["reason"]) for r in rejects.collect()}
     assert ("BBB", "missing price") in reasons and ("ZZZ", quotes.REASON_UNKNOWN_TICKER) in reasons
-    outcomes = spark.read.schema(stream.OUTCOME_SCHEMA).parquet(locations["outcomes"])
+    outcomes = stream.read_log(spark, locations["outcomes"], stream.OUTCOME_SCHEMA)
     assert outcomes.select("batch_id").distinct().count() == 3
     assert outcomes.where("failed").where(F.col("message").contains("BBB: timeout after 30 s")).count() == 1
 
@@ -133,3 +133,21 @@ def test_provider_fetch_isolates_failures(spark):
     assert set(by_ticker) == {"AAA", "BBB", "CCC"}
     assert by_ticker["BBB"]["fetch_error"].startswith("ConnectionError") and by_ticker["BBB"]["price"] is None
     assert by_ticker["AAA"]["price"] == 10.0 and by_ticker["AAA"]["slot"] == slot
+
+
+def test_log_keeps_one_copy_per_batch_and_groups_folders(spark):
+    location = f"{tempfile.mkdtemp()}/rejects"
+    slot = T(2022, 2, 1, 0, 15)
+
+    def rows(batch_id, tickers):
+        return spark.createDataFrame([(batch_id, t, slot, "missing price") for t in tickers], stream.REJECT_SCHEMA)
+
+    stream.append_log(spark, rows(7, ["AAA", "BBB"]), location, stream.REJECT_SCHEMA, 7)
+    stream.append_log(spark, rows(7, ["AAA", "BBB"]), location, stream.REJECT_SCHEMA, 7)
+    later = stream.LOG_BATCHES_PER_FOLDER + 3
+    stream.append_log(spark, rows(later, ["CCC"]), location, stream.REJECT_SCHEMA, later)
+    logged = stream.read_log(spark, location, stream.REJECT_SCHEMA)
+    assert logged.columns == list(stream.REJECT_COLUMNS)
+    assert _sorted(logged.select("batch_id", "ticker")) == [(7, "AAA"), (7, "BBB"), (later, "CCC")]
+    groups = spark.read.parquet(location).select(stream.LOG_GROUP_COLUMN).distinct()
+    assert _sorted(groups) == [(0,), (1,)]

@@ -11,7 +11,9 @@ source cannot replay.  Then, in this order:
    supersedes the stored row of its (ticker, slot), and a counted response
    that is now rejected removes it; stored rows of other keys are untouched;
 3. rejects (with reasons) and one outcome per slot of the batch are appended
-   to their logs, once per micro-batch id;
+   to their logs, once per micro-batch id.  The logs are partitioned by
+   ``batch_id`` in groups of ``LOG_BATCHES_PER_FOLDER``, so the "already
+   logged?" check of a retried batch reads one folder, not a year of files;
 4. the latest-row-per-ticker table is updated for the tickers the batch touched.
 
 ``foreachBatch`` runs at least once per micro-batch: every step is keyed
@@ -31,6 +33,8 @@ from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import configure
 
 BATCH_ID_COLUMN = "batch_id"
+LOG_GROUP_COLUMN = "batch_group"
+LOG_BATCHES_PER_FOLDER = 1000
 LATEST_SCHEMA = quotes.HISTORY_SCHEMA
 REJECT_COLUMNS = ("batch_id", "ticker", "slot", "reason")
 REJECT_SCHEMA = "batch_id bigint, ticker string, slot timestamp_ntz, reason string"
@@ -46,19 +50,32 @@ def response_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int =
             .parquet(feed_dir))
 
 
+def _batch_group(batch_id: int) -> int:
+    return batch_id // LOG_BATCHES_PER_FOLDER
+
+
+def read_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A reject or outcome log's rows with the columns of ``schema`` (the folder key dropped)."""
+    columns = [field.name for field in spark.createDataFrame([], schema).schema.fields]
+    return spark.read.schema(f"{schema}, {LOG_GROUP_COLUMN} bigint").parquet(location).select(*columns)
+
+
 def _logged(spark: SparkSession, location: str, schema: str, batch_id: int) -> bool:
     try:
-        stored = spark.read.schema(schema).parquet(location)
+        stored = spark.read.schema(f"{schema}, {LOG_GROUP_COLUMN} bigint").parquet(location)
     except Exception:
         return False
-    return not stored.where(F.col(BATCH_ID_COLUMN) == batch_id).isEmpty()
+    own = stored.where((F.col(LOG_GROUP_COLUMN) == _batch_group(batch_id)) & (F.col(BATCH_ID_COLUMN) == batch_id))
+    return not own.isEmpty()
 
 
 def append_log(spark: SparkSession, rows: DataFrame, location: str, schema: str, batch_id: int) -> None:
     """Append a micro-batch's log rows unless that batch id is already logged."""
     if _logged(spark, location, schema, batch_id):
         return
-    rows.coalesce(1).write.mode("append").option("compression", "snappy").parquet(location)
+    (rows.withColumn(LOG_GROUP_COLUMN, F.lit(_batch_group(batch_id)).cast("bigint"))
+     .coalesce(1).write.mode("append").option("compression", "snappy")
+     .partitionBy(LOG_GROUP_COLUMN).parquet(location))
 
 
 def update_latest(spark: SparkSession, location: str, history_location: str,
