@@ -151,3 +151,17 @@ def test_log_keeps_one_copy_per_batch_and_groups_folders(spark):
     assert _sorted(logged.select("batch_id", "ticker")) == [(7, "AAA"), (7, "BBB"), (later, "CCC")]
     groups = spark.read.parquet(location).select(stream.LOG_GROUP_COLUMN).distinct()
     assert _sorted(groups) == [(0,), (1,)]
+
+
+def test_compacting_a_closed_log_group_keeps_its_rows(spark):
+    location = f"{tempfile.mkdtemp()}/outcomes"
+    collected = dt.datetime(2022, 2, 1, 0, 15)
+    for batch_id in range(4):
+        rows = spark.createDataFrame([(batch_id, collected, 3, 0, False, None)], stream.OUTCOME_SCHEMA)
+        stream.append_log(spark, rows, location, stream.OUTCOME_SCHEMA, batch_id)
+    before = _sorted(stream.read_log(spark, location, stream.OUTCOME_SCHEMA))
+    stream.compact_log(spark, location, stream.OUTCOME_SCHEMA, 0)
+    stream.compact_log(spark, location, stream.OUTCOME_SCHEMA, 0)
+    assert _sorted(stream.read_log(spark, location, stream.OUTCOME_SCHEMA)) == before
+    files = spark.read.parquet(location).select(F.input_file_name()).distinct().count()
+    assert files == 1

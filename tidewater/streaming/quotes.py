@@ -14,6 +14,7 @@ source cannot replay.  Then, in this order:
    to their logs, once per micro-batch id.  The logs are partitioned by
    ``batch_id`` in groups of ``LOG_BATCHES_PER_FOLDER``, so the "already
    logged?" check of a retried batch reads one folder, not a year of files;
+   the first batch of a new group compacts the closed group's small files;
 4. the latest-row-per-ticker table is updated for the tickers the batch touched.
 
 ``foreachBatch`` runs at least once per micro-batch: every step is keyed
@@ -78,6 +79,26 @@ def append_log(spark: SparkSession, rows: DataFrame, location: str, schema: str,
      .partitionBy(LOG_GROUP_COLUMN).parquet(location))
 
 
+def compact_log(spark: SparkSession, location: str, schema: str, group: int) -> None:
+    """Rewrite one closed batch group of a log as few files, keeping its rows.
+
+    The group is checkpointed to the shared folder before its folder is
+    replaced, and adaptive execution sizes the files; running it again writes
+    the same rows.
+    """
+    try:
+        stored = spark.read.schema(f"{schema}, {LOG_GROUP_COLUMN} bigint").parquet(location)
+    except Exception:
+        return
+    rows = stored.where(F.col(LOG_GROUP_COLUMN) == group).checkpoint()
+    if rows.isEmpty():
+        return
+    (rows.hint("rebalance").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy")
+     .partitionBy(LOG_GROUP_COLUMN).parquet(location))
+
+
 def update_latest(spark: SparkSession, location: str, history_location: str,
                   accepted: DataFrame, removed_keys: DataFrame) -> None:
     """Keep one row per ticker, its newest stored quote, for the tickers this batch touched.
@@ -111,6 +132,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tickers:
                                       "reason"), locations["rejects"], REJECT_SCHEMA, batch_id)
     outcomes = quotes.batch_outcomes(checked).select(F.lit(batch_id).cast("bigint").alias(BATCH_ID_COLUMN), "*")
     append_log(spark, outcomes, locations["outcomes"], OUTCOME_SCHEMA, batch_id)
+    if batch_id > 0 and batch_id % LOG_BATCHES_PER_FOLDER == 0:
+        closed = _batch_group(batch_id) - 1
+        compact_log(spark, locations["rejects"], REJECT_SCHEMA, closed)
+        compact_log(spark, locations["outcomes"], OUTCOME_SCHEMA, closed)
     if "latest" in locations:
         update_latest(spark, locations["latest"], locations["history"], accepted, removed)
 
