@@ -104,18 +104,22 @@ def append_new(spark: SparkSession, rows: DataFrame, location: str) -> str:
 
 
 def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
-                 removed_keys: DataFrame | None = None) -> str:
+                 removed_keys: DataFrame | None = None, fixed_input: bool = False) -> str:
     """Store ``rows`` so that they supersede stored rows with the same (ticker, collected_at).
 
     ``removed_keys`` (ticker, collected_at) are deleted from the history.  Keys
     not stored yet are appended.  A month where the batch supersedes or removes
     a stored row is rewritten from its kept rows and the batch's rows; the
     merged month is checkpointed to the shared folder first, so the overwrite
-    never reads files it is replacing.
+    never reads files it is replacing.  The batch is read several times, so it
+    is checkpointed too, unless ``fixed_input`` says that ``rows`` (and
+    ``removed_keys``) already come from a checkpoint.
     """
     ensure_history(spark, location)
     keys = list(KEY_COLUMNS)
-    batch = rows.select(*HISTORY_COLUMNS).withColumn(PARTITION_COLUMN, month_of()).checkpoint()
+    batch = rows.select(*HISTORY_COLUMNS).withColumn(PARTITION_COLUMN, month_of())
+    if not fixed_input:
+        batch = batch.checkpoint()
     touched = batch.select(*keys)
     if removed_keys is not None:
         touched = touched.unionByName(removed_keys.select(*keys))

@@ -127,7 +127,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tickers:
     accepted = quotes.to_history(checked.where(F.col("reason").isNull()))
     rejected = checked.where(F.col("reason").isNotNull())
     removed = rejected.select("ticker", quotes.collected_at("slot").alias("collected_at"))
-    history.replace_keys(spark, accepted, locations["history"], removed_keys=removed)
+    history.replace_keys(spark, accepted, locations["history"], removed_keys=removed, fixed_input=True)
     append_log(spark, rejected.select(F.lit(batch_id).cast("bigint").alias(BATCH_ID_COLUMN), "ticker", "slot",
                                       "reason"), locations["rejects"], REJECT_SCHEMA, batch_id)
     outcomes = quotes.batch_outcomes(checked).select(F.lit(batch_id).cast("bigint").alias(BATCH_ID_COLUMN), "*")
