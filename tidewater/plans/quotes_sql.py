@@ -33,7 +33,7 @@ def _too_large(c: str) -> str:
     return f"({_usable(c)} AND (abs({c}) >= 1e9 OR abs(r_{c}) >= 100000000))"
 
 
-LENIENT_JUDGED_SQL = f"""
+LENIENT_VALIDATED_SQL = f"""
 WITH counted AS ({COUNTED_SQL}),
 listed AS (SELECT c.*, t.position FROM counted c LEFT JOIN ticker_list t ON c.ticker = t.ticker),
 rounded AS (
@@ -60,12 +60,12 @@ SELECT CAST(epoch(slot) AS BIGINT) * 10000000 + position AS id, ticker,
        r_volume AS volume, timezone('UTC', slot) AS collected_at
 """
 
-QUOTES_LENIENT_SQL = f"WITH j AS ({LENIENT_JUDGED_SQL}) {HISTORY_SELECT} FROM j WHERE reason IS NULL"
+QUOTES_LENIENT_SQL = f"WITH j AS ({LENIENT_VALIDATED_SQL}) {HISTORY_SELECT} FROM j WHERE reason IS NULL"
 
-QUOTE_REJECTS_SQL = f"WITH j AS ({LENIENT_JUDGED_SQL}) SELECT ticker, slot, reason FROM j WHERE reason IS NOT NULL"
+QUOTE_REJECTS_SQL = f"WITH j AS ({LENIENT_VALIDATED_SQL}) SELECT ticker, slot, reason FROM j WHERE reason IS NOT NULL"
 
 QUOTE_BATCH_OUTCOME_SQL = f"""
-WITH j AS ({LENIENT_JUDGED_SQL})
+WITH j AS ({LENIENT_VALIDATED_SQL})
 SELECT timezone('UTC', slot) AS collected_at,
        COUNT(*) FILTER (WHERE reason IS NULL) AS accepted_count,
        COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rejected_count,
