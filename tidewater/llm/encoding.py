@@ -51,6 +51,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], ID).tobytes()
         self.words = Words()
+        # Strings that stand for one token wherever they are; they change how white space beside them is cut.
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.after = any(token.endswith("</w>") for token in vocabulary)
         self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -59,7 +61,7 @@ class Encoder:
 
     def _fill(self, new: dict[str, bytearray]) -> None:
         # Plain words are encoded as one text: each begins with the one token that holds its space,
-        # or ends with the one that marks a word's end.  All others are encoded alone.
+        # or ends with the one that marks a word's end.  All other words are encoded alone.
         plain = [w for w in new if PLAIN.fullmatch(w)]
         alone = list(new.keys() - set(plain))
         for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
@@ -76,11 +78,16 @@ class Encoder:
         for word, ids in new.items():
             self.words[word] = bytes(ids)
 
+    def _pieces(self, text: str) -> list[bytes | bytearray]:
+        if any(mark in text for mark in self.marks):
+            return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()]
+        return list(map(self.words.__getitem__, PIECE.findall(text)))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text (null: empty) followed by the end id."""
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        ids = [list(map(self.words.__getitem__, PIECE.findall(t))) if t else [] for t in texts]
+        ids = [self._pieces(t) if t else [] for t in texts]
         self._fill(self.words.new)
         self.words.new = {}
         return [b"".join(x) + self.end for x in ids]
