@@ -170,7 +170,8 @@ def read_documents(files: DataFrame) -> DataFrame:
                         "ids": pa.array([x.tobytes() for x in np.split(ids, cuts)], pa.binary())})
                     at = to
 
-    return files.repartition(F.col("path")).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    # A given number of partitions is kept, whereas short rows would otherwise be merged into one task.
+    return files.repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def written_and_read(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame:
