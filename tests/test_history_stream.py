@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import history, quotes
+from tidewater.session import work_root
+from tidewater.sources import replace
 from tidewater.sources.provider import fetch_snapshots
 from tidewater.streaming import quotes as stream
 
@@ -165,3 +168,54 @@ def test_compacting_a_closed_log_group_keeps_its_rows(spark):
     assert _sorted(stream.read_log(spark, location, stream.OUTCOME_SCHEMA)) == before
     files = spark.read.parquet(location).select(F.input_file_name()).distinct().count()
     assert files == 1
+
+
+def test_stream_corrections_reach_history_and_latest(spark):
+    """Made-up responses, one micro-batch each: a retry with a lower price, then a month's only quote rejected."""
+    root = work_root(spark, "corrections")
+    locations = {name: f"{root}/{name}" for name in ("history", "rejects", "outcomes", "latest")}
+    tickers = spark.createDataFrame([("AAA", 0), ("BBB", 1)], "ticker string, position int")
+    march, april = T(2022, 3, 1, 10), T(2022, 4, 1, 10)
+
+    def batch(number, ticker, slot, price):
+        row = (ticker, slot, slot, price, 1.0, 1.0, 1.0, 1.0, None)
+        columns = ["ticker", "slot", "received_at", "price", "open", "high", "low", "volume", "fetch_error"]
+        rows = spark.createDataFrame([row], ", ".join(f"{c} {t}" for c, t in zip(
+            columns, ["string", "timestamp_ntz", "timestamp_ntz", *["double"] * 5, "string"])))
+        stream.process_batch(spark, rows, number, tickers, locations)
+
+    def prices(df):
+        return sorted((r.ticker, float(r.price)) for r in df.collect())
+
+    history.ensure_history(spark, locations["history"])
+    assert "price" in spark.read.parquet(locations["history"]).columns
+    batch(0, "AAA", march, 5.0)
+    batch(1, "BBB", april, 7.0)
+    batch(2, "AAA", march, 4.0)
+    
+    def latest():
+        return spark.read.schema(stream.LATEST_SCHEMA).parquet(locations["latest"])
+
+    assert prices(history.read_history(spark, locations["history"])) == prices(latest()) == [("AAA", 4.0), ("BBB", 7.0)]
+    batch(3, "BBB", april, None)
+    assert prices(history.read_history(spark, locations["history"])) == prices(latest()) == [("AAA", 4.0)]
+
+
+def test_a_broken_off_replacement_is_completed(spark):
+    location = f"{work_root(spark, 'replace')}/table"
+    replace.overwrite(spark.range(5), location)
+
+    def fail(df, path):
+        replace.overwrite(df.limit(0), path)
+        raise OSError("made-up storage fault after the old rows are gone")
+
+    with pytest.raises(OSError):
+        replace.replace_table(spark.read.parquet(location).union(spark.range(5, 9)), location, fail)
+    replace.finish_replace(spark, location)
+    assert sorted(r.id for r in spark.read.parquet(location).collect()) == list(range(9))
+
+
+def test_history_refuses_invalid_keys(spark):
+    rows = spark.createDataFrame([(1, "ELEVENCHARS", None, None, None, None, None, T(2022, 3, 1))], quotes.HISTORY_SCHEMA)
+    with pytest.raises(Exception, match="invalid key"):
+        history.write_months(rows, f"{work_root(spark, 'keys')}/history")

@@ -27,10 +27,14 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.quotes import HISTORY_COLUMNS, HISTORY_SCHEMA
+from tidewater.sources.replace import finish_replace, replace_table
 
 PARTITION_COLUMN = "month"
 KEY_COLUMNS = ("ticker", "collected_at")
 SECONDS_PER_DAY = 86_400
+MAX_TICKER_LENGTH = 10
+#: Folder of rows without a month; it only holds the empty file that gives a new table its columns.
+NO_MONTH = f"{PARTITION_COLUMN}=__HIVE_DEFAULT_PARTITION__"
 
 
 def month_of(time_column: str = "collected_at") -> Column:
@@ -46,8 +50,8 @@ def _stored_schema(schema: str) -> str:
 
 def ensure_history(spark: SparkSession, location: str) -> str:
     """Create an empty typed history at ``location`` if nothing is there; existing rows are kept."""
-    empty = spark.createDataFrame([], _stored_schema(HISTORY_SCHEMA))
-    empty.write.mode("ignore").partitionBy(PARTITION_COLUMN).parquet(location)
+    empty = spark.createDataFrame([], HISTORY_SCHEMA).coalesce(1)
+    empty.write.mode("ignore").parquet(f"{location}/{NO_MONTH}")
     return location
 
 
@@ -61,11 +65,20 @@ def read_months(spark: SparkSession, location: str, columns: Sequence[str], sche
     return spark.read.schema(_stored_schema(schema)).parquet(location).select(*columns)
 
 
+def _checked(df: DataFrame, time_column: str) -> DataFrame:
+    """Fail the write on a key that the table does not allow: a null or long ticker, or no time."""
+    ticker, time = F.col("ticker"), F.col(time_column)
+    valid = F.coalesce(F.length(ticker) <= MAX_TICKER_LENGTH, F.lit(False)) & time.isNotNull()
+    problem = F.concat(F.lit("quote history: invalid key "), F.coalesce(ticker, F.lit("null")), F.lit(" at "),
+                       F.coalesce(time.cast("string"), F.lit("null")))
+    return df.withColumn("ticker", F.when(valid, ticker).otherwise(F.raise_error(problem)))
+
+
 def _keyed(df: DataFrame, time_column: str) -> DataFrame:
     # Rebalance on the month: each month folder gets few files, and adaptive
     # execution splits a month too large for one task instead of writing it
     # from a single one.
-    keyed = df.withColumn(PARTITION_COLUMN, month_of(time_column))
+    keyed = _checked(df, time_column).withColumn(PARTITION_COLUMN, month_of(time_column))
     return keyed.hint("rebalance", F.col(PARTITION_COLUMN))
 
 
@@ -85,8 +98,13 @@ def write_months(df: DataFrame, location: str, time_column: str = "collected_at"
 
 
 def _stored_in_months(spark: SparkSession, location: str, months: DataFrame) -> DataFrame:
-    """Stored rows (with ``month``) of the given months; the semi-join on the partition key prunes the rest."""
-    stored = spark.read.schema(_stored_schema(HISTORY_SCHEMA)).parquet(location)
+    """Stored rows (with ``month``) of the given months; other months' folders are not read.
+
+    The first and last month are literals in the scan's partition filter.
+    """
+    first, last = months.agg(F.min(PARTITION_COLUMN), F.max(PARTITION_COLUMN)).first()
+    stored = spark.read.schema(_stored_schema(HISTORY_SCHEMA)).parquet(location).where(
+        F.col(PARTITION_COLUMN).between(F.lit(first), F.lit(last)))
     return stored.join(broadcast_if_small(months), PARTITION_COLUMN, "left_semi")
 
 
@@ -109,13 +127,14 @@ def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
 
     ``removed_keys`` (ticker, collected_at) are deleted from the history.  Keys
     not stored yet are appended.  A month where the batch supersedes or removes
-    a stored row is rewritten from its kept rows and the batch's rows; the
-    merged month is checkpointed to the shared folder first, so the overwrite
-    never reads files it is replacing.  The batch is read several times, so it
+    a stored row is rewritten from its kept rows and the batch's rows.  The
+    merged months are written beside the history first, so the overwrite never
+    reads files it is replacing and the next run completes one that broke off.  The batch is read several times, so it
     is checkpointed too, unless ``fixed_input`` says that ``rows`` (and
     ``removed_keys``) already come from a checkpoint.
     """
     ensure_history(spark, location)
+    finish_replace(spark, location, write_months)
     keys = list(KEY_COLUMNS)
     batch = rows.select(*HISTORY_COLUMNS).withColumn(PARTITION_COLUMN, month_of())
     if not fixed_input:
@@ -126,7 +145,7 @@ def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
     touched = touched.withColumn(PARTITION_COLUMN, month_of())
     stored = _stored_in_months(spark, location, touched.select(PARTITION_COLUMN).distinct())
     superseded = stored.join(touched.select(*keys), keys, "left_semi")
-    rewrite = superseded.select(PARTITION_COLUMN).distinct()
+    rewrite = superseded.select(PARTITION_COLUMN).distinct().checkpoint()
     if rewrite.isEmpty():
         _append(batch.drop(PARTITION_COLUMN), location)
         return location
@@ -135,7 +154,11 @@ def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
             .join(touched.select(*keys), keys, "left_anti"))
     merged = kept.unionByName(batch.join(months, PARTITION_COLUMN, "left_semi")).drop(PARTITION_COLUMN).checkpoint()
     _append(batch.join(months, PARTITION_COLUMN, "left_anti").drop(PARTITION_COLUMN), location)
-    write_months(merged, location)
+    replace_table(merged, location, write_months)
+    left = {row[0] for row in merged.select(month_of()).distinct().collect()}
+    for (month,) in rewrite.collect():  # a handful: the months of one batch
+        if month not in left:  # its last row was removed, so no row replaces the folder's content
+            merged.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{location}/{PARTITION_COLUMN}={month}")
     return location
 
 

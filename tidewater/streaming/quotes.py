@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators import history, quotes
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import configure
+from tidewater.sources.replace import finish_replace, replace_table
 
 BATCH_ID_COLUMN = "batch_id"
 LOG_GROUP_COLUMN = "batch_group"
@@ -107,17 +108,20 @@ def update_latest(spark: SparkSession, location: str, history_location: str,
     batch's accepted rows.  Only when the batch removed a ticker's stored
     latest row is that ticker re-read from the history.
     """
+    finish_replace(spark, location)
     spark.createDataFrame([], LATEST_SCHEMA).write.mode("ignore").parquet(location)
     stored = spark.read.schema(LATEST_SCHEMA).parquet(location)
     keys = list(history.KEY_COLUMNS)
     lost = stored.join(removed_keys.select(*keys), keys, "left_semi").select("ticker").distinct()
+    # A row of the batch takes the place of the stored row with its key, whatever their prices.
+    stored = stored.join(accepted.select(*keys), keys, "left_anti")
     candidates = stored.unionByName(accepted)
     if not lost.isEmpty():
         lost_tickers = broadcast_if_small(lost)
         reread = history.read_history(spark, history_location).join(lost_tickers, "ticker", "left_semi")
         candidates = stored.join(lost_tickers, "ticker", "left_anti").unionByName(accepted).unionByName(reread)
-    newest = history.latest_per_ticker(candidates).select(*quotes.HISTORY_COLUMNS).checkpoint()
-    newest.coalesce(1).write.mode("overwrite").option("compression", "snappy").parquet(location)
+    newest = history.latest_per_ticker(candidates).select(*quotes.HISTORY_COLUMNS)
+    replace_table(newest, location)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tickers: DataFrame,
