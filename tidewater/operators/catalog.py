@@ -79,6 +79,8 @@ def register_tables(spark: SparkSession, requests: DataFrame, lake: Lake,
     nothing.  Locations are resolved against ``lake``.
     """
     first = _first_requests(requests, "table", ["catalog_name", "schema_name", "table_name"]).orderBy("request_id")
+    namespaces = {tuple(row) for row in requests.where(F.col("kind") == "schema")
+                  .select("catalog_name", "schema_name").distinct().collect()}
     errors: list[str] = []
     registered: list[int] = []
     for row in first.collect():
@@ -86,8 +88,8 @@ def register_tables(spark: SparkSession, requests: DataFrame, lake: Lake,
         if row["table_name"] is None or row["storage_location"] is None:
             errors.append(f"{name}: a table request needs a table name and a location")
             continue
-        if not spark.catalog.databaseExists(f"{spark_catalog_of(row['catalog_name'], catalogs)}.{row['schema_name']}"):
-            errors.append(f"{name}: namespace {row['schema_name']} does not exist")
+        if (row["catalog_name"], row["schema_name"]) not in namespaces:
+            errors.append(f"{name}: namespace {row['schema_name']} was not requested")
             continue
         ident = table_ident(row["catalog_name"], row["schema_name"], row["table_name"], catalogs)
         if not spark.catalog.tableExists(ident.replace("`", "")):
@@ -96,6 +98,7 @@ def register_tables(spark: SparkSession, requests: DataFrame, lake: Lake,
                 fmt = (row["data_source_format"] or "parquet").lower()
                 clause = "" if row["comment"] is None else f" COMMENT {_sql_text(row['comment'])}"
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} USING {fmt} LOCATION {_sql_text(location)}{clause}")
+                refresh_registered(spark, [ident])
             except Exception as exc:
                 errors.append(f"{name}: {exc}")
                 continue
@@ -105,6 +108,8 @@ def register_tables(spark: SparkSession, requests: DataFrame, lake: Lake,
 
 
 def refresh_registered(spark: SparkSession, idents: list[str]) -> None:
-    """Drop cached file listings of registered tables after their folders were replaced."""
+    """Show what registered tables hold after their folders changed: new partitions and new files."""
     for ident in idents:
+        if any(column.isPartition for column in spark.catalog.listColumns(ident)):
+            spark.catalog.recoverPartitions(ident)
         spark.catalog.refreshTable(ident)
