@@ -26,9 +26,8 @@ MONTHLY_COLUMNS = ("month_start", "order_count", "customer_count", "avg_delivery
                    "delivered_count", "canceled_count", "delivered_pct")
 STATE_COLUMNS = ("state", "order_count", "customer_count", "avg_delivery_days")
 
-# Relative standard deviation of the HyperLogLog++ estimates: 1% keeps the
-# estimate within 5% of the exact count with a wide margin.
-APPROX_RSD = 0.01
+# Registers of a sketch are 2^14, so estimates are within about 1% (one standard error).
+SKETCH_BITS = 14
 
 
 def with_month(silver_orders: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def month_buckets(silver_orders: DataFrame) -> DataFrame:
 
 def _distinct(column: str, approximate: bool):
     if approximate:
-        return F.approx_count_distinct(column, APPROX_RSD)
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)), F.lit(0))
     return F.count_distinct(F.col(column))
 
 
