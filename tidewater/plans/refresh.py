@@ -54,6 +54,9 @@ EXPORT_SCHEMAS = {
     ),
 }
 
+#: Exports with typed-in text, whose quoted fields may hold line breaks; the others are split among tasks.
+FREE_TEXT = frozenset({"customers"})
+
 REPORT_SCHEMA = "layer string, table_name string, row_count bigint"
 
 
@@ -81,7 +84,7 @@ def _row_counts(spark: SparkSession, tables: list[tuple[str, str, str]], store=N
 
 def ingest_entity(spark: SparkSession, csv_path: str, entity: str, lake: Lake) -> str:
     """Land one CSV export as the bronze table of ``entity``, replacing the previous one."""
-    raw = read_csv(spark, csv_path, schema=EXPORT_SCHEMAS[entity])
+    raw = read_csv(spark, csv_path, schema=EXPORT_SCHEMAS[entity], line_breaks=entity in FREE_TEXT)
     return write_table(raw, lake.bronze(entity), lake.store)
 
 
@@ -164,6 +167,16 @@ def quality_run(spark: SparkSession, lake: Lake) -> DataFrame:
                                  table(GOLD, "monthly_kpis"), table(GOLD, "state_kpis"))
 
 
+def checked_refresh(spark: SparkSession, manifest: Mapping[str, str], lake: Lake, retries: int = 1) -> DataFrame:
+    """Rebuild all layers and fail with ``QualityCheckFailed`` unless every quality check passes.
+
+    Returns the check results.  Tables registered in the catalog keep showing their
+    old files until they are refreshed, which a caller does after this returns.
+    """
+    refresh_layers(spark, manifest, lake, retries)
+    return quality.enforce(quality_run(spark, lake))
+
+
 # Incremental layout --------------------------------------------------------
 
 EXPORT_COLUMN = "export_id"
@@ -201,10 +214,15 @@ def apply_order_export(spark: SparkSession, lake: Lake, export: DataFrame, expor
 
     ``full`` rebuilds gold from all silver (the first export); otherwise only
     the months and states the export touches are recomputed.  ``customers``
-    (raw) replaces silver customers when given.
+    (raw) replaces silver customers when given.  Changed customers and an export
+    that was applied before, which may lack rows that it had, can touch any row of
+    gold, so they rebuild it too.
     """
     configure(spark)
     paths = _incremental_paths(lake)
+    before = [] if full else _silver_orders_incremental(spark, lake).where(F.col(EXPORT_COLUMN) == export_id).select(
+        MONTH_COLUMN).distinct().collect()
+    full = full or bool(before) or customers is not None
     if customers is not None:
         write_table(cleaning.clean_customers(customers), paths["silver_customers"], lake.store)
     tagged = export.withColumn(EXPORT_COLUMN, F.lit(export_id))
@@ -215,6 +233,11 @@ def apply_order_export(spark: SparkSession, lake: Lake, export: DataFrame, expor
                   .withColumn(EXPORT_COLUMN, F.lit(export_id))
                   .withColumn(MONTH_COLUMN, month_start("purchase_ts")))
     _replace_partitions(silver_new, paths["silver_orders"], (EXPORT_COLUMN, MONTH_COLUMN), lake.store)
+    now = {row[0] for row in silver_new.select(MONTH_COLUMN).distinct().collect()} if before else set()
+    for (month,) in before:
+        if month not in now:  # the corrected export has no rows that would replace this month's
+            write_table(silver_new.limit(0).drop(EXPORT_COLUMN, MONTH_COLUMN).coalesce(1),
+                        f"{paths['silver_orders']}/{EXPORT_COLUMN}={export_id}/{MONTH_COLUMN}={month}", lake.store)
 
     silver = _silver_orders_incremental(spark, lake)
     export_rows = silver.where(F.col(EXPORT_COLUMN) == export_id)

@@ -25,7 +25,6 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     # The parser hands an unquoted empty field over as the null marker and a
     # quoted empty field as the empty value; a marker no export contains keeps
@@ -40,14 +39,18 @@ CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             overrides: Mapping[str, str] | None = None, **options: str) -> DataFrame:
+             overrides: Mapping[str, str] | None = None, line_breaks: bool = True, **options: str) -> DataFrame:
     """Read a CSV export with a header into typed columns.
 
     With ``schema`` the types are declared and the file is read once.  Without
     it, types are inferred and ``overrides`` (column name -> Spark SQL type)
     pins the columns that must not be inferred, such as codes with leading zeros.
+
+    ``line_breaks`` says that quoted text may hold line breaks; such a file is read
+    by one task.  Without, a file is split among tasks and a stray line break fails
+    the read.
     """
-    opts = {**CSV_OPTIONS, **options}
+    opts = {**CSV_OPTIONS, "multiLine": str(line_breaks).lower(), **options}
     if schema is not None:
         return spark.read.options(**opts).schema(schema).csv(path)
     inferred = spark.read.options(**opts).option("inferSchema", "true").csv(path)
