@@ -4,8 +4,8 @@ Only how many pieces there are of each length matters for a plan, so the plan is
 made from that histogram, whose size does not depend on the data.  Patterns of
 up to three lengths that fill a sequence exactly are enumerated, and
 non-negative least squares finds how often to repeat each so that together they
-use up the histogram.  The counts are rounded, and pieces that are left over go
-best-fit into the fullest sequence that still takes them.
+use up the histogram.  Half of each count is used, rounded down, and pieces that are
+left over go best-fit into the fullest sequence that still takes them.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tidewater.llm.frames import numbered, stored
 #: Texts encoded at once.
 TEXTS = 64
 ITERATIONS = 400
+#: Part of the fitted repeats that is used; the pieces left over let the best-fit step fill its sequences.
+FITTED = 0.5
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, doc_id: str = "doc_id",
@@ -101,12 +103,12 @@ def packing_plan(histogram: np.ndarray) -> dict[tuple[int, ...], int]:
         left[size] = 0
     patterns = exact_patterns(np.flatnonzero(left), size)
     if len(patterns):
-        repeats = repeat_counts(patterns, left.astype(float))
+        repeats = FITTED * repeat_counts(patterns, left.astype(float))
         for k in np.argsort(-repeats, kind="stable"):
-            if repeats[k] < 0.5:
+            if repeats[k] < 1:
                 break
             lengths = [int(n) for n in patterns[k] if n]
-            times = min(int(repeats[k] + 0.5), *(int(left[n]) // lengths.count(n) for n in lengths))
+            times = min(int(repeats[k]), *(int(left[n]) // lengths.count(n) for n in lengths))
             if times:
                 plan[tuple(lengths)] += times
                 np.subtract.at(left, lengths, times)
