@@ -7,8 +7,10 @@ lines meet at equal keys and are compared word by word, and the earliest line of
 a neighbourhood stays.
 
 Two such lines also share their first or their last half, whichever the edit is
-not in.  So only lines that share a half with another line get variants at all;
-that loses none and saves the variants of lines that are like no other.
+not in.  So only lines that share a half with another line are looked at further.
+Each of these is then divided into ``PARTS`` parts, and it gets variants only for
+the words of a part outside which it equals another line.  That loses no pair and
+saves the variants of lines that are like no other.
 
 A line's hash is the exclusive or of its words' hashes with their places, so the
 variants of a line of any length come from running totals over its words.
@@ -23,6 +25,8 @@ from tidewater.llm.frames import stored
 
 #: Words from which on one changed word leaves a line the same in substance.
 MIN_WORDS = 8
+#: Parts of a line that are searched for the edit one by one.
+PARTS = 8
 
 
 def text_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -32,33 +36,59 @@ def text_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def half_keys(line: Column, words: Column) -> Column:
-    """Keys of a line's halves, for partners with as many words, one more and one less."""
+    """Keys of a line's halves, for partners with as many words, one more and one less.
+
+    Halves are rounded down to an odd number of words, so that most lines have the
+    same halves for partners of either length.
+    """
     keys = []
     for longer in (words, words + 1):
         half = F.floor((longer - 1) / 2).cast("int")
-        # Comparisons are within one length of the longer line.
-        keys += [F.xxhash64(F.lit("first"), longer, F.call_function("substring_index", line, F.lit(" "), half)),
-                 F.xxhash64(F.lit("last"), longer, F.call_function("substring_index", line, F.lit(" "), -half))]
-    return F.array(*keys)
+        odd = F.greatest(half - 1 + half % 2, F.lit(0))
+        keys += [F.xxhash64(F.lit("first"), odd, F.call_function("substring_index", line, F.lit(" "), odd)),
+                 F.xxhash64(F.lit("last"), odd, F.call_function("substring_index", line, F.lit(" "), -odd))]
+    return F.array_distinct(F.array(*keys))
+
+
+def with_open_parts(lines: DataFrame) -> DataFrame:
+    """The lines ``at, line`` that equal another line outside one part, with ``parts``.
+
+    Bit ``k`` of ``parts`` says that the edit may be in part ``k``, compared with
+    lines of as many words or one less; bit ``PARTS`` that a line of one word more
+    may hold the line.
+    """
+    words = F.size(F.split("line", " "))
+    around = lambda longer, k: F.xxhash64(
+        longer, F.lit(k), F.call_function("substring_index", "line", F.lit(" "), F.floor(longer * k / PARTS).cast("int")),
+        F.call_function("substring_index", "line", F.lit(" "), (F.floor(longer * (k + 1) / PARTS) - longer).cast("int")))
+    keys = lines.select("at", F.xxhash64("line").alias("h"), F.explode(F.array(*[
+        F.struct(around(words + more, k).alias("around"), F.lit(1 << (PARTS if more else k)).alias("part"))
+        for more in (0, 1) for k in range(PARTS)])).alias("k")).select("at", "h", "k.*")
+    shared = keys.groupBy("around").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a <> b").select("around")
+    parts = keys.join(shared, "around", "left_semi").groupBy("at").agg(F.bit_or("part").alias("parts"))
+    return lines.join(parts, "at")
 
 
 def one_edit_apart(lines: DataFrame) -> DataFrame:
     """For lines ``at, line`` the earliest line one edit apart, if it is earlier: ``at, earlier``."""
-    words = lines.select("at", F.posexplode(F.split("line", " ")).alias("i", "word"))
+    lines = stored(with_open_parts(lines), "edited-lines")
+    words = lines.select("at", "parts", F.posexplode(F.split("line", " ")).alias("i", "word"))
     line = Window.partitionBy("at")
     so_far = line.orderBy("i")
     here, moved = F.xxhash64("word", "i"), F.xxhash64("word", F.col("i") - 1)
-    totals = words.select("at", "i", F.count("*").over(line).alias("n"), here.alias("here"),
+    totals = words.select("at", "parts", "i", F.count("*").over(line).alias("n"), here.alias("here"),
                           F.bit_xor(here).over(so_far).alias("upto"), F.bit_xor(moved).over(so_far).alias("moved_upto"),
                           F.bit_xor(moved).over(line).alias("moved_all"))
     variant = F.expr("(upto ^ here) ^ (moved_all ^ moved_upto)")
-    last = F.col("i") == F.col("n") - 1
+    is_open = F.expr(f"getbit(parts, int(((i + 1L) * {PARTS} - 1) div n))") == 1
+    holds = (F.col("i") == F.col("n") - 1) & (F.col("parts") >= 1 << PARTS)
     none = F.lit(None).cast("struct<role:string,key:bigint,i:int>")
     key = lambda role, value, *more, i="i": F.struct(
         F.lit(role).alias("role"), F.xxhash64(value, *more).alias("key"), F.expr(i).cast("int").alias("i"))
-    keys = totals.select("at", F.explode(F.array_compact(F.array(
-        key("replaced", variant, F.col("n"), F.col("i")), key("longer", variant, F.col("n") - 1),
-        F.when(last, key("whole", F.col("upto"), F.col("n"), i="-1")).otherwise(none)))).alias("k")).select("at", "k.*")
+    keys = stored(totals.select("at", F.explode(F.array_compact(F.array(
+        F.when(is_open, key("replaced", variant, F.col("n"), F.col("i"))).otherwise(none),
+        F.when(is_open, key("longer", variant, F.col("n") - 1)).otherwise(none),
+        F.when(holds, key("whole", F.col("upto"), F.col("n"), i="-1")).otherwise(none)))).alias("k")).select("at", "k.*"), "line-variants")
     earliest = keys.groupBy("key").agg(*[F.min(F.when(F.col("role") == role, F.struct("at", "i"))).alias(role)
                                          for role in ("replaced", "longer", "whole")])
     partner = F.when(F.col("role") == "replaced", F.col("replaced")).when(F.col("role") == "longer", F.col("whole")).otherwise(
@@ -66,7 +96,7 @@ def one_edit_apart(lines: DataFrame) -> DataFrame:
     met = keys.join(earliest, "key").withColumn("partner", partner).where("partner.at < at")
     best = met.groupBy("at").agg(F.min(F.struct("partner", "i")).alias("b")).select(
         "at", F.col("b.partner.at").alias("earlier"), F.col("b.i").alias("i"), F.col("b.partner.i").alias("j"))
-    texts = best.join(lines, "at").join(lines.toDF("earlier", "other"), "earlier")
+    texts = best.join(lines, "at").join(lines.select(F.col("at").alias("earlier"), F.col("line").alias("other")), "earlier")
     rest = lambda column, place: F.filter(F.split(column, " "), lambda _, k: k != F.col(place))
     return texts.where(rest("line", "i") == rest("other", "j")).select("at", "earlier")
 
@@ -82,9 +112,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
     """
     line = F.col("line")
     count = (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).cast("int")
-    lines = stored(text_lines(docs, doc_id, text).select(
+    lines = stored(text_lines(docs, doc_id, text).withColumn("words", count).select(
         F.struct("doc_id", "line_no").alias("at"), F.xxhash64(line).alias("h1"), F.xxhash64(F.lit("line"), line).alias("h2"),
-        F.when(count >= min_words, half_keys(line, count)).alias("halves")), "lines")
+        F.when(F.col("words") >= min_words, half_keys(line, F.col("words"))).alias("halves")), "lines")
     distinct = stored(lines.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count("*").alias("copies"),
                                                     F.any_value("halves").alias("halves")), "distinct-lines")
     halves = distinct.select("first", "h1", F.explode("halves").alias("half"))
