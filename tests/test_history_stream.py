@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import history, quotes
+from tidewater.plans.capture import QuotesRejected, capture_quotes
 from tidewater.session import work_root
 from tidewater.sources import replace
 from tidewater.sources.provider import fetch_snapshots
@@ -103,7 +104,7 @@ def test_stream_with_restart_equals_batch_policy(spark):
     feed = sorted(_feed(), key=lambda r: r[2])
     tickers = _tickers(spark)
     locations = {"history": f"{root}/history", "rejects": f"{root}/rejects", "outcomes": f"{root}/outcomes",
-                 "latest": f"{root}/latest"}
+                 "latest": f"{root}/latest", "responses": f"{root}/responses"}
     _write_chunk(spark, feed[:4], f"{root}/feed/c0")
     stream.run_available(spark, stream.response_stream(spark, f"{root}/feed/*"), tickers, locations, f"{root}/cp")
     _write_chunk(spark, feed[4:7], f"{root}/feed/c1")
@@ -138,6 +139,20 @@ def test_provider_fetch_isolates_failures(spark):
     assert by_ticker["AAA"]["price"] == 10.0 and by_ticker["AAA"]["slot"] == slot
 
 
+def test_capture_stores_valid_quotes_and_reports_the_rest(spark):
+    def _fake_provider(ticker, slot):
+        # A made-up provider for the test: one ticker cannot be reached, one has no price.
+        if ticker == "BBB":
+            raise ConnectionError("provider unreachable")
+        return {"price": None if ticker == "CCC" else 10.0, "open": 9.0, "high": 11.0, "low": 8.0, "volume": 1000}
+
+    location = f"{work_root(spark, 'capture')}/history"
+    for _ in range(2):
+        with pytest.raises(QuotesRejected, match="BBB: ConnectionError: provider unreachable; CCC: missing price"):
+            capture_quotes(spark, _tickers(spark), _fake_provider, T(2022, 2, 1), location)
+    assert [(r.ticker, float(r.price)) for r in history.read_history(spark, location).collect()] == [("AAA", 10.0)]
+
+
 def test_log_keeps_one_copy_per_batch_and_groups_folders(spark):
     location = f"{tempfile.mkdtemp()}/rejects"
     slot = T(2022, 2, 1, 0, 15)
@@ -171,14 +186,15 @@ def test_compacting_a_closed_log_group_keeps_its_rows(spark):
 
 
 def test_stream_corrections_reach_history_and_latest(spark):
-    """Made-up responses, one micro-batch each: a retry with a lower price, then a month's only quote rejected."""
+    """Made-up responses, one micro-batch each: a lower retry, a rejected only quote of a month, and old responses last."""
     root = work_root(spark, "corrections")
-    locations = {name: f"{root}/{name}" for name in ("history", "rejects", "outcomes", "latest")}
+    locations = {name: f"{root}/{name}" for name in ("responses", "history", "rejects", "outcomes", "latest")}
     tickers = spark.createDataFrame([("AAA", 0), ("BBB", 1)], "ticker string, position int")
     march, april = T(2022, 3, 1, 10), T(2022, 4, 1, 10)
 
-    def batch(number, ticker, slot, price):
-        row = (ticker, slot, slot, price, 1.0, 1.0, 1.0, 1.0, None)
+    def batch(number, ticker, slot, price, minutes=None):
+        received = slot + dt.timedelta(minutes=number if minutes is None else minutes)
+        row = (ticker, slot, received, price, 1.0, 1.0, 1.0, 1.0, None)
         columns = ["ticker", "slot", "received_at", "price", "open", "high", "low", "volume", "fetch_error"]
         rows = spark.createDataFrame([row], ", ".join(f"{c} {t}" for c, t in zip(
             columns, ["string", "timestamp_ntz", "timestamp_ntz", *["double"] * 5, "string"])))
@@ -199,6 +215,14 @@ def test_stream_corrections_reach_history_and_latest(spark):
     assert prices(history.read_history(spark, locations["history"])) == prices(latest()) == [("AAA", 4.0), ("BBB", 7.0)]
     batch(3, "BBB", april, None)
     assert prices(history.read_history(spark, locations["history"])) == prices(latest()) == [("AAA", 4.0)]
+    # Received before the responses that count, but processed after them.
+    batch(4, "AAA", march, 9.0, minutes=1)
+    batch(5, "BBB", april, 8.0, minutes=2)
+    assert prices(history.read_history(spark, locations["history"])) == prices(latest()) == [("AAA", 4.0)]
+    batch(6, "BBB", march, 3.0)
+    outcomes = {r.collected_at: (r.accepted_count, r.rejected_count) for r in
+                stream.slot_outcomes(spark, locations["outcomes"]).collect()}
+    assert sorted(outcomes.values()) == [(0, 1), (2, 0)]
 
 
 def test_a_broken_off_replacement_is_completed(spark):

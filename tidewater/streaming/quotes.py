@@ -2,23 +2,25 @@
 
 Provider responses arrive as a stream (files of responses in arrival order, or
 any streaming DataFrame with the response schema).  Each micro-batch is read
-once: its validated rows are persisted to the shared checkpoint folder, so the
-split into accepted and rejected rows reads one fixed copy even when the
-source cannot replay.  Then, in this order:
+once and added to the stored responses.  Then, in this order:
 
-1. counted responses are validated under the lenient policy;
+1. all stored responses of the batch's slots are counted and validated under the
+   lenient policy, so that the last one received decides, in whatever order they
+   arrive, and a slot's outcome covers the whole slot;
 2. accepted rows are stored in the history so that a late or retried response
    supersedes the stored row of its (ticker, slot), and a counted response
    that is now rejected removes it; stored rows of other keys are untouched;
 3. rejects (with reasons) and one outcome per slot of the batch are appended
-   to their logs, once per micro-batch id.  The logs are partitioned by
+   to their logs, once per micro-batch id; ``slot_outcomes`` reads the last
+   outcome of each slot.  The logs are partitioned by
    ``batch_id`` in groups of ``LOG_BATCHES_PER_FOLDER``, so the "already
    logged?" check of a retried batch reads one folder, not a year of files;
    the first batch of a new group compacts the closed group's small files;
 4. the latest-row-per-ticker table is updated for the tickers the batch touched.
 
 ``foreachBatch`` runs at least once per micro-batch: every step is keyed
-(history by ticker and time, logs by batch id, latest by ticker), so a
+(history by ticker and time, logs by batch id, latest by ticker; a response
+stored twice counts once), so a
 re-run after a failure or restart writes the same rows again instead of adding
 copies.  Rejects never stop the stream; they are recorded and the next batch runs.
 """
@@ -38,6 +40,7 @@ BATCH_ID_COLUMN = "batch_id"
 LOG_GROUP_COLUMN = "batch_group"
 LOG_BATCHES_PER_FOLDER = 1000
 LATEST_SCHEMA = quotes.HISTORY_SCHEMA
+RESPONSE_COLUMNS = ("ticker", "slot", "received_at", *quotes.VALUE_FIELDS)
 REJECT_COLUMNS = ("batch_id", "ticker", "slot", "reason")
 REJECT_SCHEMA = "batch_id bigint, ticker string, slot timestamp_ntz, reason string"
 OUTCOME_COLUMNS = ("batch_id", "collected_at", "accepted_count", "rejected_count", "failed", "message")
@@ -100,6 +103,28 @@ def compact_log(spark: SparkSession, location: str, schema: str, group: int) ->
      .partitionBy(LOG_GROUP_COLUMN).parquet(location))
 
 
+def slot_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """The outcome log with one row per slot, the last one recorded."""
+    log = read_log(spark, location, OUTCOME_SCHEMA)
+    newest = F.max(F.struct(*OUTCOME_COLUMNS)).alias("o")  # batch_id comes first
+    return log.groupBy("collected_at").agg(newest).select("o.*")
+
+
+def store_responses(spark: SparkSession, batch: DataFrame, location: str) -> DataFrame:
+    """Add a batch to the stored responses and return all those of its slots.
+
+    The table is partitioned by the slots' months, and only the batch's are read.
+    Responses without a slot belong to no batch and are not returned.
+    """
+    month = history.PARTITION_COLUMN
+    dated = batch.withColumn(month, F.trunc("slot", "month"))
+    dated.write.mode("append").partitionBy(month).parquet(location)
+    first, last = dated.agg(F.min(month), F.max(month)).first()
+    stored = spark.read.schema(f"{quotes.RESPONSE_SCHEMA}, {month} date").parquet(location).where(
+        F.col(month).between(F.lit(first), F.lit(last)))
+    return stored.join(broadcast_if_small(batch.select("slot").distinct()), "slot", "left_semi").select(*RESPONSE_COLUMNS)
+
+
 def update_latest(spark: SparkSession, location: str, history_location: str,
                   accepted: DataFrame, removed_keys: DataFrame) -> None:
     """Keep one row per ticker, its newest stored quote, for the tickers this batch touched.
@@ -127,9 +152,13 @@ def update_latest(spark: SparkSession, location: str, history_location: str,
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tickers: DataFrame,
                   locations: dict[str, str]) -> None:
     """Validate one micro-batch of responses and store its results (see the module notes)."""
-    checked = quotes.validated(batch, tickers, quotes.LENIENT).checkpoint()
-    accepted = quotes.to_history(checked.where(F.col("reason").isNull()))
-    rejected = checked.where(F.col("reason").isNotNull())
+    batch = batch.select(*RESPONSE_COLUMNS).checkpoint()
+    responses = store_responses(spark, batch, locations["responses"])
+    checked = quotes.validated(responses, tickers, quotes.LENIENT).checkpoint()
+    keys = batch.select(F.col("ticker").alias("_ticker"), F.col("slot").alias("_slot"))
+    own = checked.join(keys, F.expr("ticker <=> _ticker and slot = _slot"), "left_semi")
+    accepted = quotes.to_history(own.where(F.col("reason").isNull()))
+    rejected = own.where(F.col("reason").isNotNull())
     removed = rejected.select("ticker", quotes.collected_at("slot").alias("collected_at"))
     history.replace_keys(spark, accepted, locations["history"], removed_keys=removed, fixed_input=True)
     append_log(spark, rejected.select(F.lit(batch_id).cast("bigint").alias(BATCH_ID_COLUMN), "ticker", "slot",
@@ -149,7 +178,7 @@ def start_quote_stream(spark: SparkSession, responses: DataFrame, tickers: DataF
                        interval: str = "15 minutes") -> StreamingQuery:
     """Start the capture: one micro-batch per trigger (every ``interval``, or all available data now).
 
-    ``locations`` names the ``history``, ``rejects`` and ``outcomes`` folders
+    ``locations`` names the ``responses``, ``history``, ``rejects`` and ``outcomes`` folders
     and optionally ``latest``.  The checkpoint location must be on the shared
     file system; a restart resumes after the last committed micro-batch.
     """
