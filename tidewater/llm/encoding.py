@@ -9,6 +9,7 @@ ones; the ids are those of encoding the text as a whole.
 from __future__ import annotations
 
 import re
+import struct
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,8 +20,8 @@ from tokenizers import Tokenizer
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 LETTER = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff"
 #: A word with the space before it (a final stop or comma stands alone), or white space up to such a word.
-PIECE = re.compile(f" ?[{LETTER}]+(?=[.,]?(?:[{SPACE}]|$))|[.,](?=[{SPACE}]|$)"
-                   f"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+PIECE = re.compile(f" ?[{LETTER}]++(?![^{SPACE}.,]|[.,][^{SPACE}])|[.,](?![^{SPACE}])"
+                   f"| ?[^{SPACE}]++|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 PLAIN = re.compile(f" [{LETTER}]+")
 #: Words whose ids a worker keeps at most (about 250 MB).
 KEPT_WORDS = 1_000_000
@@ -65,7 +66,7 @@ class Encoder:
         plain = [w for w in new if PLAIN.fullmatch(w)]
         alone = list(new.keys() - set(plain))
         for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            new[word] += np.array(found.ids, ID).tobytes()
+            new[word] += struct.pack(f"<{len(found.ids)}I", *found.ids)
         for at in range(0, len(plain), 2000):
             part = plain[at: at + 2000]
             found, = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)
