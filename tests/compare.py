@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "order_feed", "customer_feed", "product_feed", "order_line_feed",
-    "quote_feed", "ticker_list", "catalog_requests",
+    "quote_feed", "provider_log", "ticker_list", "catalog_requests",
 )
 
 

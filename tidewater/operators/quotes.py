@@ -221,3 +221,17 @@ def volume_roundings(responses: DataFrame) -> DataFrame:
     return usable.select("ticker", "slot", "received_at", "volume",
                          truncate_whole("volume").alias("volume_truncated"),
                          round_whole_away("volume").alias("volume_rounded"))
+
+
+def daily_bars(history: DataFrame) -> DataFrame:
+    """One price bar per ticker and UTC day of the quote history.
+
+    A provider reports the day's volume so far, so the day's volume is the latest
+    one known (null if none is).
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("collected_at") / F.lit(86_400)).cast("int"))
+    with_volume = F.when(F.col("volume").isNotNull(), F.col("collected_at"))
+    return history.groupBy("ticker", day.alias("day")).agg(
+        F.min_by("price", "collected_at").alias("first_price"), F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"), F.max_by("price", "collected_at").alias("last_price"),
+        F.max_by("volume", with_volume).alias("volume"), F.count("*").alias("quote_count"))

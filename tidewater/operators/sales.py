@@ -1,11 +1,12 @@
-"""Sales figures from order lines: money per product category, and a scorecard per seller."""
+"""Sales figures: money per product category, seller scorecards, returning customers and kept delivery dates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.dates import month_start
+from tidewater.functions.dates import days_between, month_start
+from tidewater.operators.kpis import DELIVERED
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
@@ -39,3 +40,46 @@ def seller_scorecard(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"), F.count("*").alias("item_count"), F.sum("price").alias("revenue"),
         F.count("handed_at").alias("shipped_count"), F.count_if(late).alias("late_count")).withColumn(
         "late_pct", F.try_divide(F.col("late_count") * F.lit(100.0), F.col("shipped_count")))
+
+
+def customer_retention(silver_orders: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """Persons per month of first order (cohort), and how many of them order in each month from then on.
+
+    A person is a ``customer_unique_id``, who may own several accounts.  Orders are
+    reduced to one row per account and month before the join, so that accounts with
+    many orders cost no more than others.
+    """
+    accounts = silver_customers.select("customer_id", "customer_unique_id").distinct()
+    months = silver_orders.select("customer_id", month_start("purchase_ts").alias("month")).distinct()
+    active = months.join(accounts, "customer_id").select("customer_unique_id", "month").distinct()
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id"))).groupBy(
+        "cohort_month", since.cast("int").alias("months_since")).agg(F.count("*").alias("customer_count"))
+    first = F.when(F.col("months_since") == 0, F.col("customer_count"))
+    return counts.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort_month"))).withColumn(
+        "retained_pct", F.col("customer_count") * F.lit(100.0) / F.col("cohort_size"))
+
+
+def delivery_promises(silver_orders: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """Deliveries, late ones and the 90th percentile of the delay in days, per customer state and purchase month.
+
+    The delay runs from the promised to the actual calendar day; early deliveries are
+    negative.  Every pair of a delivered order row and a customer row counts.  Rows
+    are counted per delay first, so the exact percentile is found in a short list of
+    delays and no state's rows are gathered or sorted.
+    """
+    delay = days_between("estimated_ts", "delivered_ts")
+    orders = silver_orders.where((F.col("order_status") == DELIVERED) & F.col("delivered_ts").isNotNull()).groupBy(
+        "customer_id", month_start("purchase_ts").alias("month_start"), delay.alias("delay")).agg(F.count("*").alias("orders"))
+    customers = silver_customers.groupBy("customer_id", "state").agg(F.count("*").alias("accounts"))
+    delays = orders.join(customers, "customer_id").groupBy("state", "month_start", "delay").agg(
+        F.sum(F.col("orders") * F.col("accounts")).alias("n"))
+    group = Window.partitionBy("state", "month_start")
+    up_to = F.sum("n").over(group.orderBy("delay").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    enough = up_to * 10 >= F.sum("n").over(group) * 9
+    return delays.withColumn("enough", enough).groupBy("state", "month_start").agg(
+        F.sum("n").alias("delivery_count"),
+        F.sum(F.when(F.col("delay") > 0, F.col("n")).otherwise(0)).alias("late_count"),
+        F.min(F.when(F.col("enough"), F.col("delay"))).alias("p90_delay_days")).select(
+        "state", "month_start", "delivery_count", "late_count",
+        (F.col("late_count") * F.lit(100.0) / F.col("delivery_count")).alias("late_pct"), "p90_delay_days")

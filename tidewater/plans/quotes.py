@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import history, quotes
 from tidewater.session import configure, work_root
 from tidewater.sources.lake import read_table, source_table, write_table
+from tidewater.sources.provider import recorded_responses
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -91,3 +92,10 @@ def quote_ticker_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = quotes.accepted_quotes(responses, tickers, quotes.LENIENT)
     first = tickers.where(F.col("position") == 0).select("ticker")
     return history.ticker_window(stored, first, days=7)
+
+
+def quote_daily_bars_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One price bar per ticker and day, from a provider's recorded answers under the scheduled policy."""
+    configure(spark)
+    responses = recorded_responses(source_table(spark, source_dir, "provider_log"))
+    return quotes.daily_bars(quotes.accepted_quotes(responses, source_table(spark, source_dir, "ticker_list"), quotes.LENIENT))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import cleaning, sales
+from tidewater.plans.orders_sql import SILVER_CUSTOMERS_SQL, SILVER_ORDERS_SQL
 from tidewater.session import configure
 from tidewater.sources.lake import source_table
 
@@ -26,6 +27,27 @@ SELECT seller_id, count(DISTINCT order_id) AS order_count, count(*) AS item_coun
 FROM lines LEFT JOIN handed USING (order_id) GROUP BY seller_id
 """
 
+CUSTOMER_RETENTION_SQL = f"""
+WITH o AS ({SILVER_ORDERS_SQL}), c AS ({SILVER_CUSTOMERS_SQL}),
+bought AS (SELECT customer_unique_id AS person, date_trunc('month', purchase_ts) AS month FROM o JOIN c USING (customer_id)),
+cohorts AS (SELECT person, min(month) AS cohort FROM bought GROUP BY person),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INT) AS months_since,
+       count(DISTINCT person) AS customer_count, cohort_size, count(DISTINCT person) * 100.0::DOUBLE / cohort_size AS retained_pct
+FROM bought JOIN cohorts USING (person) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+DELIVERY_PROMISES_SQL = f"""
+WITH o AS ({SILVER_ORDERS_SQL}), c AS ({SILVER_CUSTOMERS_SQL}),
+delays AS (SELECT state, CAST(date_trunc('month', purchase_ts) AS DATE) AS month_start,
+                  date_diff('day', CAST(estimated_ts AS DATE), CAST(delivered_ts AS DATE)) AS delay
+           FROM o JOIN c USING (customer_id) WHERE order_status = 'delivered' AND delivered_ts IS NOT NULL)
+SELECT state, month_start, count(*) AS delivery_count, count(*) FILTER (WHERE delay > 0) AS late_count,
+       count(*) FILTER (WHERE delay > 0) * 100.0::DOUBLE / count(*) AS late_pct,
+       list_sort(list(delay))[(count(*) * 9 + 9) // 10] AS p90_delay_days
+FROM delays GROUP BY state, month_start
+"""
+
 
 def category_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales per product category."""
@@ -40,3 +62,19 @@ def seller_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     return sales.seller_scorecard(source_table(spark, source_dir, "order_line_feed"),
                                   source_table(spark, source_dir, "order_feed"))
+
+
+def _silver(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    configure(spark)
+    return (cleaning.clean_orders(source_table(spark, source_dir, "order_feed")),
+            cleaning.clean_customers(source_table(spark, source_dir, "customer_feed")))
+
+
+def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returning customers per month of first order."""
+    return sales.customer_retention(*_silver(spark, source_dir))
+
+
+def delivery_promises_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and by how much deliveries missed their promised date, per state and month."""
+    return sales.delivery_promises(*_silver(spark, source_dir))

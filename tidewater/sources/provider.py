@@ -53,3 +53,11 @@ def fetch_snapshots(tickers: DataFrame, provider: Provider, slot: dt.datetime, p
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     spread = tickers.select("ticker").repartition(partitions, F.col("ticker"))
     return spread.mapInPandas(_fetcher(provider, slot, now), RESPONSE_SCHEMA)
+
+
+def recorded_responses(log: DataFrame) -> DataFrame:
+    """A provider's recorded answers (``ticker, requested_at, last_price, ...``) as responses to the requests."""
+    return log.select(
+        "ticker", F.col("requested_at").alias("slot"), F.col("requested_at").alias("received_at"),
+        F.col("last_price").alias("price"), "open", F.col("day_high").alias("high"), F.col("day_low").alias("low"),
+        F.col("last_volume").alias("volume"), F.col("error").alias("fetch_error"))
