@@ -14,7 +14,8 @@ from tidewater.operators import catalog, cleaning, kpis, serving
 from tidewater.plans import refresh
 from tidewater.plans.layers import Lake
 from tidewater.sources.csv import read_csv, write_csv
-from tidewater.sources.lake import read_table
+from tidewater.sources.lake import ObjectStore, read_table
+from tidewater.sources.replace import replace_table
 
 T = dt.datetime
 REQUEST_SCHEMA = ("request_id bigint, kind string, catalog_name string, schema_name string, table_name string, "
@@ -132,14 +133,22 @@ def _customers():
            [("c1", "u1", "02000", "Other", "RJ")]
 
 
-def test_incremental_refresh_equals_full_rebuild(spark):
+# The store's address and keys are made up for the test; local paths ignore them.
+@pytest.mark.parametrize("store", [None, ObjectStore("http://store.example:9000", "key", "secret")])
+def test_incremental_refresh_equals_full_rebuild(spark, store):
+    def broken_off(rows, location):
+        rows.limit(0).write.mode("overwrite").parquet(location)
+        raise OSError("lost while writing")
+
     orders = spark.createDataFrame(_orders(), ORDER_SCHEMA)
     customers = spark.createDataFrame(_customers(), CUSTOMER_SCHEMA)
     rows = _orders()
     first = spark.createDataFrame(rows[:20], ORDER_SCHEMA)
     rest = spark.createDataFrame(rows[20:], ORDER_SCHEMA)
-    lake = Lake(tempfile.mkdtemp())
+    lake = Lake(tempfile.mkdtemp(), store=store)
     refresh.apply_order_export(spark, lake, first, "e1", customers=customers, full=True)
+    with pytest.raises(OSError):
+        replace_table(read_table(spark, lake.gold("monthly_kpis")), lake.gold("monthly_kpis"), broken_off)
     refresh.apply_order_export(spark, lake, rest, "e2")
     refresh.apply_order_export(spark, lake, rest, "e2")
     monthly, state = refresh.incremental_gold(spark, lake)

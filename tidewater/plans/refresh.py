@@ -30,6 +30,7 @@ from tidewater.plans.layers import BRONZE, BRONZE_ENTITIES, GOLD, SILVER, Lake
 from tidewater.session import configure
 from tidewater.sources.csv import read_csv
 from tidewater.sources.lake import read_table, write_table
+from tidewater.sources.replace import finish_replace, replace_table
 
 # Declared types of the four raw exports, in their column order.  Zip prefixes
 # are text so that leading zeros survive; times have no zone.
@@ -117,11 +118,15 @@ def build_silver(spark: SparkSession, lake: Lake) -> None:
 
 
 def build_gold(spark: SparkSession, lake: Lake) -> None:
-    """Monthly and state gold from the stored silver tables."""
+    """Monthly and state gold from the stored silver tables.
+
+    Gold is replaced as incremental refreshes do it, so that a replacement which one
+    of them left unfinished never comes back over newer rows.
+    """
     orders = read_table(spark, lake.silver("orders"), lake.store)
     customers = read_table(spark, lake.silver("customers"), lake.store)
-    write_table(kpis.monthly_kpis(orders), lake.gold("monthly_kpis"), lake.store)
-    write_table(kpis.state_kpis(orders, customers), lake.gold("state_kpis"), lake.store)
+    replace_table(kpis.monthly_kpis(orders), lake.gold("monthly_kpis"), store=lake.store)
+    replace_table(kpis.state_kpis(orders, customers), lake.gold("state_kpis"), store=lake.store)
 
 
 def layer_tables(lake: Lake) -> list[tuple[str, str, str]]:
@@ -244,29 +249,23 @@ def apply_order_export(spark: SparkSession, lake: Lake, export: DataFrame, expor
     customers_silver = read_table(spark, paths["silver_customers"], lake.store)
     silver_orders = silver.drop(EXPORT_COLUMN, MONTH_COLUMN)
     if full:
-        write_table(kpis.monthly_kpis(silver_orders), paths["monthly"], lake.store)
-        write_table(kpis.state_kpis(silver_orders, customers_silver), paths["state"], lake.store)
+        replace_table(kpis.monthly_kpis(silver_orders), paths["monthly"], store=lake.store)
+        replace_table(kpis.state_kpis(silver_orders, customers_silver), paths["state"], store=lake.store)
         return
     _refresh_months(spark, lake, silver, export_rows)
     _refresh_states(spark, lake, silver_orders, export_rows.drop(EXPORT_COLUMN, MONTH_COLUMN), customers_silver)
 
 
-def _merge_gold(spark: SparkSession, kept: DataFrame, fresh: DataFrame, location: str, store) -> None:
-    # The merged table is materialized in the shared checkpoint folder before
-    # the location it was read from is replaced.
-    merged = kept.unionByName(fresh).checkpoint()
-    write_table(merged, location, store)
-
-
 def _refresh_months(spark: SparkSession, lake: Lake, silver: DataFrame, export_rows: DataFrame) -> None:
     """Recompute monthly gold for the export's months from those months' silver rows only."""
     location = _incremental_paths(lake)["monthly"]
     months = broadcast_if_small(export_rows.select(MONTH_COLUMN).distinct())
     touched = silver.join(months, MONTH_COLUMN, "left_semi").drop(EXPORT_COLUMN, MONTH_COLUMN)
     fresh = kpis.monthly_kpis(touched)
+    finish_replace(spark, location, store=lake.store)
     old = read_table(spark, location, lake.store)
     kept = old.join(months.withColumnRenamed(MONTH_COLUMN, "month_start"), "month_start", "left_anti")
-    _merge_gold(spark, kept, fresh, location, lake.store)
+    replace_table(kept.unionByName(fresh), location, store=lake.store)
 
 
 def _refresh_states(spark: SparkSession, lake: Lake, silver_orders: DataFrame, export_orders: DataFrame,
@@ -278,9 +277,10 @@ def _refresh_states(spark: SparkSession, lake: Lake, silver_orders: DataFrame, e
     delivered = kpis.delivered_with_customers(silver_orders, customers)
     touched = delivered.join(states, delivered["state"].eqNullSafe(states["state"]), "left_semi")
     fresh = kpis.state_aggregate(touched)
+    finish_replace(spark, location, store=lake.store)
     old = read_table(spark, location, lake.store)
     kept = old.join(states, old["state"].eqNullSafe(states["state"]), "left_anti")
-    _merge_gold(spark, kept, fresh, location, lake.store)
+    replace_table(kept.unionByName(fresh), location, store=lake.store)
 
 
 def incremental_gold(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:

@@ -12,34 +12,43 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.sources.lake import ObjectStore
+
 Write = Callable[[DataFrame, str], object]
 
 
-def overwrite(df: DataFrame, location: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(location)
+def overwrite(df: DataFrame, location: str, store: ObjectStore | None = None) -> None:
+    options = store.options() if store else {}
+    df.write.mode("overwrite").options(partitionOverwriteMode="static", **options).parquet(location)
 
 
-def _complete(spark: SparkSession, location: str) -> bool:
+def _complete(spark: SparkSession, location: str, store: ObjectStore | None) -> bool:
     """Whether a write to ``location`` was committed."""
+    conf = spark._jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    for name, value in (store.options() if store else {}).items():
+        conf.set(name, value)
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/_SUCCESS")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return path.getFileSystem(conf).exists(path)
+
 
+def finish_replace(spark: SparkSession, location: str, write: Write | None = None, store: ObjectStore | None = None) -> None:
+    """Complete a replacement of ``location`` that an earlier run began and did not end.
 
-def finish_replace(spark: SparkSession, location: str, write: Write = overwrite) -> None:
-    """Complete a replacement of ``location`` that an earlier run began and did not end."""
+    ``write`` stores rows at a location where a plain overwrite does not do.
+    """
     pending = f"{location}.pending"
-    if not _complete(spark, pending):
+    if not _complete(spark, pending, store):
         return
-    rows = spark.read.parquet(pending)
+    rows = spark.read.options(**store.options() if store else {}).parquet(pending)
     if not rows.isEmpty():
-        write(rows, location)
-        overwrite(rows.limit(0), pending)
+        write(rows, location) if write else overwrite(rows, location, store)
+        overwrite(rows.limit(0), pending, store)
 
 
-def replace_table(df: DataFrame, location: str, write: Write = overwrite) -> None:
+def replace_table(df: DataFrame, location: str, write: Write | None = None, store: ObjectStore | None = None) -> None:
     """Write ``df``, which may read ``location``, over it; call ``finish_replace`` before reading it next."""
     pending = f"{location}.pending"
-    overwrite(df, pending)
-    rows = df.sparkSession.read.schema(df.schema).parquet(pending)
-    write(rows, location)
-    overwrite(rows.limit(0), pending)
+    overwrite(df, pending, store)
+    rows = df.sparkSession.read.schema(df.schema).options(**store.options() if store else {}).parquet(pending)
+    write(rows, location) if write else overwrite(rows, location, store)
+    overwrite(rows.limit(0), pending, store)
