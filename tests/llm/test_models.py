@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import embedding_dedup, language_id, nearest
 from tidewater.llm.links import join_labels
@@ -66,6 +68,17 @@ def test_neighbours_are_exact_and_mostly_found(spark, vector_rows, monkeypatch):
     assert hits >= 0.9 * 450
 
 
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST", 40)
+    v = np.random.default_rng(3).normal(size=(44_000, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    assert len(nearest.balanced_centroids(v, len(v) // 40)) > 1000
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(v)), "embedding": v.tolist()}))
+    found = nearest.nearest(table, table.where("vec_id % 200 = 0"), 10).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids"))
+    hits = sum(len({*r.ids} & {*np.argsort(((v - v[r.query_id]) ** 2).sum(axis=1))[1:11].tolist()}) for r in found.collect())
+    assert hits >= 0.9 * 2200
+
+
 def test_few_candidates_are_all_returned(spark, vector_rows):
     table = spark.createDataFrame(vector_rows[1:5], VECTORS)
     assert nearest.nearest(table, table, 10).count() == 12

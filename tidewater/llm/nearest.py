@@ -3,9 +3,10 @@
 Centroids come from splitting a bounded sample again and again into a few
 clusters until all are of similar size.  Every vector is filed in the list of its
 nearest centroid, and in the lists of others that are almost as near, so that
-vectors at a boundary are found from either side.  A query reads the lists whose
-centroids are not much farther than its nearest one.  Centroids are found by
-walking an in-memory graph that links each to its neighbours.
+vectors at a boundary are found from either side.  For this it is compared with
+all centroids, since no query finds a vector that is missing from its nearest lists.
+A query reads the lists whose centroids are not much farther than its nearest one,
+found by walking an in-memory graph that links each centroid to its neighbours.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ BOUNDARY = 1.03
 #: How much farther than the nearest centroid the lists of a query may be.
 SEARCH = 1.2
 #: Lists that a query looks at in the graph at most.
-BEAM = 256
+BEAM = 512
 #: Rows of a list that one task compares.
 BLOCK = 4000
 
@@ -61,6 +62,14 @@ def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 5) -> np.ndar
     return np.unique(np.stack(done), axis=0)
 
 
+def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and distances of the ``most`` centroids nearest to each vector, nearest first."""
+    far = distances(vectors, centroids)
+    ids = np.argpartition(far, most - 1, axis=1)[:, :most]
+    ids = np.take_along_axis(ids, np.take_along_axis(far, ids, axis=1).argsort(axis=1, kind="stable"), axis=1)
+    return ids, np.sqrt(np.take_along_axis(far, ids, axis=1))
+
+
 class CentroidGraph:
     """Best-first search for the centroids nearest to many vectors at once."""
 
@@ -131,7 +140,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "
             for frame in frames:
                 for at in range(0, len(frame), 512):
                     part = frame.iloc[at: at + 512]
-                    ids, far = graph.search(np.stack(part["v"]), most)
+                    v = np.stack(part["v"])
+                    ids, far = nearest_centroids(v, graph.centroids, most) if sizes is None else graph.search(v, most)
                     near = far <= ratio * far[:, :1]
                     near[:, 0] = True
                     if sizes is not None:
