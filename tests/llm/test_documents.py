@@ -116,6 +116,13 @@ def test_licenses_are_found_whatever_their_typography(spark):
     assert rows == {(1, None, "MIT"), (1, 0, "MIT"), (2, 2, "MIT"), (6, 0, "MIT"), (7, 0, "CC-BY-NC-4.0"), (8, None, "House")}
 
 
+def test_long_licenses_are_known_by_their_full_texts(spark):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    texts = licenses.resources.files("tidewater.llm").joinpath("license_texts")
+    docs = spark.createDataFrame([(n, texts.joinpath(f"{n}.txt").read_text()) for n in names], "doc_id string, text string")
+    assert {(r.doc_id, r.license) for r in licenses.scan(docs).where("line_no is null").collect()} == {(n, n) for n in names}
+
+
 def test_mix_meets_targets(spark, odd_docs, odd_rows, no_docs):
     docs = [(i, f"s{i % 5}" if i % 11 else None, "w " * (i % 40)) for i in range(4000)]
     found = mixing.mix(spark.createDataFrame(docs, "doc_id long, source string, text string")).collect()
