@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -123,6 +124,20 @@ def test_long_licenses_are_known_by_their_full_texts(spark):
     assert {(r.doc_id, r.license) for r in licenses.scan(docs).where("line_no is null").collect()} == {(n, n) for n in names}
 
 
+def test_full_license_texts_are_found_in_any_wrapping_and_without_title(spark):
+    docs, want = [], set()
+    for path in licenses.resources.files("tidewater.llm").joinpath("license_texts").iterdir():
+        parts = path.read_text().strip().split("\n\n")
+        for width in (50, 72, 79):
+            wrapped = [p if "copyright (c)" in p.lower() else textwrap.fill(p, width, break_on_hyphens=False) for p in parts]
+            for text in ("\n\n".join(wrapped), "\n\n".join(wrapped[1:])):
+                want.add((len(docs), path.name.removesuffix(".txt")))
+                docs.append((len(docs), text.replace("<year> <copyright holders>", "2020 Nobody")))
+    found = licenses.scan(spark.createDataFrame(docs, "doc_id long, text string")).where("line_no is null").collect()
+    assert {(r.doc_id, r.license) for r in found} == want
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "ISC"} <= {n for _, n in want}
+
+
 def test_mix_meets_targets(spark, odd_docs, odd_rows, no_docs):
     docs = [(i, f"s{i % 5}" if i % 11 else None, "w " * (i % 40)) for i in range(4000)]
     found = mixing.mix(spark.createDataFrame(docs, "doc_id long, source string, text string")).collect()

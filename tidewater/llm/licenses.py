@@ -10,7 +10,7 @@ such as "Released under the MIT License." is found within a longer document.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +22,13 @@ from tidewater.llm.frames import small_table
 EQUIVALENT = {"licence": "license", "acknowledgement": "acknowledgment", "favour": "favor", "judgement": "judgment",
               "organisation": "organization", "merchantibility": "merchantability", "sub license": "sublicense",
               "non infringement": "noninfringement", "https": "http"}
+#: Words that follow "copyright" where a line break in a licence's own sentences puts it first.
+PROSE = ("also|and|are|disclaimers?|doctrines|holders?|if|interests?|laws?|licen[cs]es?|like|line|notices?|on|owners?|ownership|patent|"
+         "permission|statements?|the (?:library|program|software)|those|treaty")
 #: Lines that name the holder of the rights.
-COPYRIGHT = r"^\W*(copyright\b|\(c\)|©|all rights reserved\W*$).*"
+COPYRIGHT = rf"^\W*(copyright\b(?!\W+(?:{PROSE})\b)|\(c\)(?!\W+(?:you must|under patent)\b)|©|all rights reserved\W*$).*"
+#: Last line of a licence's terms; an appendix on their use may follow.
+END = "END OF TERMS AND CONDITIONS"
 
 #: One-line notices by SPDX identifier; {} stands for each of the forms in NOTICES.
 NAMES = {
@@ -49,13 +54,18 @@ NOTICES = ["{}", "Licensed under {}", "Licensed under the {}", "Released under {
            "This work is licensed under a {}", "This project is licensed under the {}"]
 
 
+def levelled(words: Column, spellings: Iterable[str]) -> Column:
+    """The words with these spellings replaced by what they mean."""
+    words = F.concat(F.lit(" "), words, F.lit(" "))
+    for spelling in spellings:
+        words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {EQUIVALENT[spelling]} "))
+    return F.trim(words)
+
+
 def canonical_line(line: Column) -> Column:
     """Canonical form of one line: words between single spaces; empty for a copyright line."""
     lower = F.regexp_replace(F.lower(line), COPYRIGHT, "")
-    words = F.concat(F.lit(" "), F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    for spelling, meant in EQUIVALENT.items():
-        words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {meant} "))
-    return F.trim(words)
+    return levelled(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " "), EQUIVALENT)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -64,7 +74,15 @@ def canonical_lines(text: Column) -> Column:
 
 def whole(lines: Column) -> Column:
     """Canonical form of the entire text with these canonical lines."""
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    # A line may have ended within a spelling of two words.
+    return levelled(F.array_join(F.filter(lines, lambda line: line != ""), " "), [s for s in EQUIVALENT if " " in s])
+
+
+def forms(text: str) -> list[str]:
+    """A licence text with and without its title (all above the first blank line) and its appendix."""
+    text = text.strip()
+    titled = [text, text[: text.index(END) + len(END)]] if END in text else [text]
+    return titled + [form.split("\n\n", 1)[1] for form in titled]
 
 
 def known_digests(spark: SparkSession, texts: Mapping[str, list[str]] | None = None) -> DataFrame:
@@ -72,7 +90,7 @@ def known_digests(spark: SparkSession, texts: Mapping[str, list[str]] | None = N
     known = [(name, notice.format(title)) for name, titles in NAMES.items() for title in titles for notice in NOTICES]
     known += [(name, f"SPDX-License-Identifier: {name}") for name in NAMES]
     folder = resources.files("tidewater.llm") / "license_texts"
-    known += [(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in folder.iterdir()]
+    known += [(path.name.removesuffix(".txt"), form) for path in folder.iterdir() for form in forms(path.read_text(encoding="utf-8"))]
     known += [(name, text) for name, versions in (texts or {}).items() for text in versions]
     rows = small_table(spark, json.dumps([{"license": name, "text": text} for name, text in known]), "license string, text string")
     return rows.select(F.md5(whole(canonical_lines(F.col("text")))).alias("digest"), "license").groupBy("digest").agg(
