@@ -107,6 +107,18 @@ def test_documents_lose_repeated_lines_only(odd_docs, odd_rows, no_docs):
     assert line_dedup.without_repeated_lines(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_that_share_an_id_keep_their_own_lines(spark, doc_id):
+    near = "these are nine made up words for one line"
+    rows = [(-1 if doc_id else None, "seen before"), (doc_id, f"a\nb\nseen before\n{near} here"), (doc_id, "c\nd\nnew text"),
+            (doc_id, f"{near} there"), (doc_id, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in line_dedup.without_repeated_lines(docs).collect()]
+    lines = Counter(line for text in kept for line in text.split("\n"))
+    assert {"c\nd\nnew text", "e"} <= set(kept)
+    assert lines["seen before"] == lines["a"] == lines["b"] == 1 and lines[f"{near} here"] + lines[f"{near} there"] == 1
+
+
 def test_licenses_are_found_whatever_their_typography(spark):
     mit = next(t for t in [licenses.resources.files("tidewater.llm").joinpath("license_texts/MIT.txt").read_text()])
     docs = [(1, mit.upper().replace("<YEAR>", "1999")), (2, "made up prose\n  released under the m.i.t. licence\nRELEASED under the MIT Licence!"),

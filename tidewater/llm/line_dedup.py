@@ -30,8 +30,11 @@ PARTS = 8
 
 
 def text_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, line_no, line`` of all lines that are not blank, without outer spaces."""
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
+    """``doc_id, version, line_no, line`` of all lines that are not blank, without outer spaces.
+
+    ``version`` is a hash of the text, which tells apart documents that share a doc_id or have none.
+    """
+    lines = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
     return lines.withColumn("line", F.trim("line")).where("line <> ''")
 
 
@@ -101,38 +104,44 @@ def one_edit_apart(lines: DataFrame) -> DataFrame:
     return texts.where(rest("line", "i") == rest("other", "j")).select("at", "earlier")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """All lines for which an earlier line is equal or, if both have ``min_words`` words or more, one edit apart.
-
-    Returns ``doc_id, line_no, first_doc_id, first_line_no, edits`` (0 or 1), with
-    lines numbered from 0.  Earlier means a smaller doc_id (null first), then a
-    smaller line number.  A line counts even if the earlier one is a repeat itself.
-    Outer spaces do not matter and blank lines never repeat.  Rows with equal
-    doc_id and text are one document.
-    """
+def repeats_by_version(docs: DataFrame, min_words: int, doc_id: str, text: str) -> DataFrame:
+    """What ``repeated_lines`` returns, with the ``version`` of the document that has the repeat."""
     line = F.col("line")
     count = (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).cast("int")
     lines = stored(text_lines(docs, doc_id, text).withColumn("words", count).select(
-        F.struct("doc_id", "line_no").alias("at"), F.xxhash64(line).alias("h1"), F.xxhash64(F.lit("line"), line).alias("h2"),
+        F.struct("doc_id", "version", "line_no").alias("at"), F.xxhash64(line).alias("h1"), F.xxhash64(F.lit("line"), line).alias("h2"),
         F.when(F.col("words") >= min_words, half_keys(line, F.col("words"))).alias("halves")), "lines")
     distinct = stored(lines.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count("*").alias("copies"),
                                                     F.any_value("halves").alias("halves")), "distinct-lines")
     halves = distinct.select("first", "h1", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a <> b").select("half")
     alike = stored(halves.join(shared, "half", "left_semi").select("first").distinct(), "alike-lines")
-    by_doc = alike.groupBy(F.col("first.doc_id").alias("d")).agg(F.collect_set("first.line_no").alias("numbers"))
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.split(F.col(text), "\n").alias("all")).join(
-        by_doc, F.expr("doc_id <=> d")).select("doc_id", F.explode("numbers").alias("line_no"), "all")
-    texts = stored(found.select(F.struct("doc_id", "line_no").alias("at"),
+    by_doc = alike.groupBy(F.col("first.doc_id").alias("d"), F.col("first.version").alias("v")).agg(F.collect_set("first.line_no").alias("numbers"))
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.split(F.col(text), "\n").alias("all")).join(
+        by_doc, F.expr("doc_id <=> d and version = v")).select("doc_id", "version", F.explode("numbers").alias("line_no"), "all")
+    texts = stored(found.select(F.struct("doc_id", "version", "line_no").alias("at"),
                                 F.trim(F.element_at("all", F.col("line_no") + 1)).alias("line")).distinct(), "alike-texts")
     near = one_edit_apart(texts).toDF("first", "earlier")
     known = distinct.join(near, "first", "left").where("copies > 1 or earlier is not null").drop("copies", "halves")
     repeats = lines.join(known, ["h1", "h2"]).where("at <> first or earlier is not null")
     source = F.coalesce("earlier", "first")
-    return repeats.select("at.doc_id", "at.line_no", source["doc_id"].alias("first_doc_id"),
+    return repeats.select("at.doc_id", "at.version", "at.line_no", source["doc_id"].alias("first_doc_id"),
                           source["line_no"].alias("first_line_no"), F.col("earlier").isNotNull().cast("int").alias("edits")).distinct()
 
 
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """All lines for which an earlier line is equal or, if both have ``min_words`` words or more, one edit apart.
+
+    Returns ``doc_id, line_no, first_doc_id, first_line_no, edits`` (0 or 1), with
+    lines numbered from 0.  Earlier means a smaller doc_id (null first), then a
+    smaller line number.  A line counts even if the earlier one is a repeat itself.
+    Outer spaces do not matter and blank lines never repeat.  Rows with equal
+    doc_id and text are one document; different texts that share a doc_id, or have
+    none, are documents of their own, in a fixed order, and each has its own rows.
+    """
+    return repeats_by_version(docs, min_words, doc_id, text).drop("version")
+
+
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """The documents without the lines that ``repeated_lines`` lists, columns as they were.
@@ -140,9 +149,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id:
     A document that keeps no line but blank ones is left out, since all it held is
     in earlier documents; one that was blank or null before stays.
     """
-    repeats = repeated_lines(docs, min_words, doc_id, text).groupBy(F.col("doc_id").alias("_doc")).agg(
+    repeats = repeats_by_version(docs, min_words, doc_id, text).groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(
         F.collect_set("line_no").alias("_lines"))
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    joined = docs.join(repeats, docs[doc_id].eqNullSafe(F.col("_doc")), "left")
+    joined = docs.join(repeats, docs[doc_id].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs[text]) == F.col("_version")), "left")
     return (joined.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept))
             .where(F.col("_lines").isNull() | (F.trim(F.translate(F.col(text), "\n", " ")) != "")).select(*docs.columns))
