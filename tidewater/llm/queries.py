@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (embedding_dedup, language_id, licenses, line_dedup, mixing, nearest, packing, sharding, simhash,
-                           token_files)
+                           token_files, url_filter, whitening)
+from tidewater.llm.url_filter import ALLOW, BLOCK, Rule
+
+#: Hosts and folders that were looked at by hand.
+URL_RULES = (Rule(ALLOW, "org"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "example.org", "/en/1"),
+             Rule(ALLOW, "com", "/fr/"), Rule(BLOCK, "com", "/de/"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +77,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, and every line of one, that is a known licence text or notice."""
     return licenses.scan(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep the page of every url, by rules and by what labelled documents say about its host."""
+    pages, documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("pages", "documents", "labels"))
+    return url_filter.judge(pages, URL_RULES, url_filter.page_outcomes(pages, documents, labels))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, taken in steps of a 64th."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return whitening.whiten(vectors.select("vec_id", whitening.fixed_point("embedding", steps=64, base=1_000_000).alias("vector")))
