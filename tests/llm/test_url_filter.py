@@ -56,7 +56,7 @@ def test_hosts_are_judged_by_their_pages_and_their_domain(spark):
     found = {r.host: r for r in url_filter.judge(pages, [], outcomes).collect()}
     assert {h for h, r in found.items() if r.verdict == BLOCK} == {"s1.farm.com", "new.farm.com", "big.co.uk"}
     assert found["new.good.com"].bad_share < 0.3 < found["other.co.uk"].bad_share < found["big.co.uk"].bad_share
-    assert found["new.farm.com"].bad_share > 0.7 > found["lone.net"].bad_share
+    assert found["new.farm.com"].bad_share > 0.7 and found["lone.net"].verdict == ALLOW  # one bad page proves little
 
 
 def test_outcomes_of_pages_whose_article_is_labelled(spark):
