@@ -91,7 +91,7 @@ def test_languages_are_told_apart(spark, no_docs):
             for i, k in enumerate(list(parts) * 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     network = language_id.train(docs.where("doc_id % 3 <> 1 or doc_id > 300"))
-    odd = spark.createDataFrame([(-1, None, None), (-2, "", None), (-3, "12 !?", None), (-4, rows[0][1] * 500, "aa")], docs.schema)
+    odd = spark.createDataFrame([(-1, None, None), (-2, "", None), (-3, "12 !? ½ ² ³ ①", None), (-4, rows[0][1] * 500, "aa")], docs.schema)
     found = docs.where("doc_id % 3 = 1").union(odd).select("doc_id", "lang", language_id.language(network).alias("f")).collect()
     scored = [r for r in found if r.lang]
     assert np.mean([r.f.lang_pred == r.lang for r in scored]) > 0.97 and all(0 <= r.f.score <= 1 for r in found)

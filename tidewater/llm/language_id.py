@@ -28,7 +28,6 @@ SAMPLE_WINDOWS = 2
 EPOCHS = 8
 BATCH = 64
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +114,7 @@ class Network:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score of each whole text: the mean over its windows, by their length."""
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if not known or not self.languages:
             return names, scores
