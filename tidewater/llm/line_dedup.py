@@ -104,6 +104,23 @@ def one_edit_apart(lines: DataFrame) -> DataFrame:
     return texts.where(rest("line", "i") == rest("other", "j")).select("at", "earlier")
 
 
+def lines_at(docs: DataFrame, places: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``at, line`` of the lines at the given ``places`` (``doc_id, version, line_no``).
+
+    The places are marked in a table of 2048 bitmaps of 4 KB, whatever their number, so that
+    almost only the wanted lines are moved to be compared with the exact places.
+    """
+    place = F.struct("doc_id", "version", "line_no")
+    hashed = F.xxhash64("doc_id", "version", "line_no")
+    bitmap, bit = F.pmod(hashed, F.lit(2048)), F.pmod(F.shiftright(hashed, 11), F.lit(32_768))
+    marks = places.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    lines = text_lines(docs, doc_id, text).withColumns({"bitmap": bitmap, "bit": bit})
+    marked = F.expr("getbit(int(conv(hex(substring(marks, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8)) = 1")
+    likely = lines.join(F.broadcast(marks), "bitmap").where(marked).select(hashed.alias("hashed"), place.alias("at"), "line")
+    wanted = places.select(hashed.alias("hashed"), place.alias("place"))
+    return likely.join(wanted, "hashed").where("at = place").select("at", "line").distinct()
+
+
 def repeats_by_version(docs: DataFrame, min_words: int, doc_id: str, text: str) -> DataFrame:
     """What ``repeated_lines`` returns, with the ``version`` of the document that has the repeat."""
     line = F.col("line")
@@ -116,11 +133,7 @@ def repeats_by_version(docs: DataFrame, min_words: int, doc_id: str, text: str)
     halves = distinct.select("first", "h1", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).where("a <> b").select("half")
     alike = stored(halves.join(shared, "half", "left_semi").select("first").distinct(), "alike-lines")
-    by_doc = alike.groupBy(F.col("first.doc_id").alias("d"), F.col("first.version").alias("v")).agg(F.collect_set("first.line_no").alias("numbers"))
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.split(F.col(text), "\n").alias("all")).join(
-        by_doc, F.expr("doc_id <=> d and version = v")).select("doc_id", "version", F.explode("numbers").alias("line_no"), "all")
-    texts = stored(found.select(F.struct("doc_id", "version", "line_no").alias("at"),
-                                F.trim(F.element_at("all", F.col("line_no") + 1)).alias("line")).distinct(), "alike-texts")
+    texts = stored(lines_at(docs, alike.select("first.*"), doc_id, text), "alike-texts")
     near = one_edit_apart(texts).toDF("first", "earlier")
     known = distinct.join(near, "first", "left").where("copies > 1 or earlier is not null").drop("copies", "halves")
     repeats = lines.join(known, ["h1", "h2"]).where("at <> first or earlier is not null")
