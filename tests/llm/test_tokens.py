@@ -57,6 +57,15 @@ def test_plan_uses_the_histogram_up_and_is_tight():
     assert sum(plan.values()) <= 1.01 * (histogram * np.arange(257)).sum() / 256 + 1
 
 
+def test_patterns_place_most_pieces():
+    random = np.random.default_rng(6)
+    histogram = np.bincount(np.clip(random.lognormal(6, 0.7, 15_000).astype(int), 1, 1023), minlength=1025)
+    fitted = packing.fitted_patterns(histogram)
+    assert all(sum(lengths) == 1024 for lengths in fitted)
+    assert sum(len(lengths) * times for lengths, times in fitted.items()) > 0.5 * histogram.sum()
+    assert sum(packing.packing_plan(histogram).values()) <= 1.002 * (histogram * np.arange(1025)).sum() / 1024 + 1
+
+
 def test_token_files_round_trip(spark, odd_docs, odd_rows, no_docs, tokenizers):
     path = f"{tokenizers}/{FILES[1]}"
     want, start = [], 0

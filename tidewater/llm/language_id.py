@@ -12,7 +12,6 @@ pairs.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd

@@ -64,9 +64,9 @@ def with_open_parts(lines: DataFrame) -> DataFrame:
     around = lambda longer, k: F.xxhash64(
         longer, F.lit(k), F.call_function("substring_index", "line", F.lit(" "), F.floor(longer * k / PARTS).cast("int")),
         F.call_function("substring_index", "line", F.lit(" "), (F.floor(longer * (k + 1) / PARTS) - longer).cast("int")))
-    keys = lines.select("at", F.xxhash64("line").alias("h"), F.explode(F.array(*[
+    keys = stored(lines.select("at", F.xxhash64("line").alias("h"), F.explode(F.array(*[
         F.struct(around(words + more, k).alias("around"), F.lit(1 << (PARTS if more else k)).alias("part"))
-        for more in (0, 1) for k in range(PARTS)])).alias("k")).select("at", "h", "k.*")
+        for more in (0, 1) for k in range(PARTS)])).alias("k")).select("at", "h", "k.*"), "line-surroundings")
     shared = keys.groupBy("around").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a <> b").select("around")
     parts = keys.join(shared, "around", "left_semi").groupBy("at").agg(F.bit_or("part").alias("parts"))
     return lines.join(parts, "at")

@@ -4,8 +4,11 @@ Only how many pieces there are of each length matters for a plan, so the plan is
 made from that histogram, whose size does not depend on the data.  Patterns of
 up to three lengths that fill a sequence exactly are enumerated, and
 non-negative least squares finds how often to repeat each so that together they
-use up the histogram.  Half of each count is used, rounded down, and pieces that are
-left over go best-fit into the fullest sequence that still takes them.
+use up the histogram.  No more patterns than there are lengths are needed for that, so
+the least used ones are dropped and the others fitted again until few are left, whose
+counts survive being rounded down.  Pieces that are left over go best-fit into the
+fullest sequence that still takes them.  Where those are mostly long, a plan that leaves
+most pieces to this step can be shorter, and is used then.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ from tidewater.llm.frames import numbered, stored
 #: Texts encoded at once.
 TEXTS = 64
 ITERATIONS = 400
-#: Part of the fitted repeats that is used; the pieces left over let the best-fit step fill its sequences.
-FITTED = 0.5
+#: Parts of the fitted repeats that are tried.
+USED = (1.0, 0.25)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int, doc_id: str = "doc_id",
@@ -90,28 +93,49 @@ def repeat_counts(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     return repeats
 
 
+def fitted_patterns(histogram: np.ndarray, used: float = 1.0) -> dict[tuple[int, ...], int]:
+    """Sets of lengths that fill a sequence, with how often to repeat each: the part ``used`` of what fits best.
+
+    No length is used more often than it occurs.
+    """
+    left = histogram.copy()
+    patterns = exact_patterns(np.flatnonzero(left), len(left) - 1)
+    fitted: dict[tuple[int, ...], int] = {}
+    if not len(patterns):
+        return fitted
+    repeats = repeat_counts(patterns, left.astype(float))
+    while len(patterns) > np.count_nonzero(left):
+        most = np.argsort(-repeats, kind="stable")[:max(np.count_nonzero(left), len(patterns) // 2)]
+        patterns = patterns[most]
+        repeats = repeat_counts(patterns, left.astype(float))
+    for k in np.argsort(-repeats, kind="stable"):
+        lengths = [int(n) for n in patterns[k] if n]
+        times = min(int(used * repeats[k]), *(int(left[n]) // lengths.count(n) for n in lengths))
+        if times:
+            fitted[tuple(lengths)] = times
+            np.subtract.at(left, lengths, times)
+    return fitted
+
+
 def packing_plan(histogram: np.ndarray) -> dict[tuple[int, ...], int]:
     """Sequences to build: sets of lengths with the number of times each is used.
 
     ``histogram[n]`` counts the pieces of length ``n``; the last entry is the
     sequence length.  Every piece is used exactly once.
     """
+    return min((filled_plan(histogram, used) for used in USED), key=lambda plan: sum(plan.values()))
+
+
+def filled_plan(histogram: np.ndarray, used: float) -> dict[tuple[int, ...], int]:
+    """The plan that begins with the part ``used`` of the fitted patterns."""
     size, left = len(histogram) - 1, histogram.astype(np.int64).copy()
     plan: dict[tuple[int, ...], int] = defaultdict(int)
     if left[size]:
         plan[(size,)] = int(left[size])
         left[size] = 0
-    patterns = exact_patterns(np.flatnonzero(left), size)
-    if len(patterns):
-        repeats = FITTED * repeat_counts(patterns, left.astype(float))
-        for k in np.argsort(-repeats, kind="stable"):
-            if repeats[k] < 1:
-                break
-            lengths = [int(n) for n in patterns[k] if n]
-            times = min(int(repeats[k]), *(int(left[n]) // lengths.count(n) for n in lengths))
-            if times:
-                plan[tuple(lengths)] += times
-                np.subtract.at(left, lengths, times)
+    for lengths, times in fitted_patterns(left, used).items():
+        plan[lengths] += times
+        np.subtract.at(left, list(lengths), times)
     # The rest goes best-fit, longest first; open sequences of equal content are handled together.
     room: dict[int, dict[tuple[int, ...], int]] = defaultdict(dict)
     for length in np.flatnonzero(left)[::-1].tolist():
