@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import catalog, cleaning, kpis, serving
+from tidewater.operators import catalog, cleaning, kpis, quality, served, serving
 from tidewater.plans import refresh
 from tidewater.plans.layers import Lake
 from tidewater.sources.csv import read_csv, write_csv
@@ -180,3 +180,67 @@ def test_refresh_layers_builds_every_table_and_reruns_the_same(spark):
         1 for r in _orders() if r[0] and r[2] and r[2].strip().lower() == "delivered")
     checks = refresh.quality_run(spark, lake).collect()
     assert len(checks) == 5
+
+
+def test_a_corrected_export_takes_its_old_months_along(spark):
+    rows = _orders()
+    lake = Lake(tempfile.mkdtemp())
+    export = lambda part: spark.createDataFrame(part, ORDER_SCHEMA)
+    refresh.apply_order_export(spark, lake, export(rows[:20]), "e1", spark.createDataFrame(_customers(), CUSTOMER_SCHEMA), full=True)
+    refresh.apply_order_export(spark, lake, export(rows[20:40]), "e2")
+    for part, full in ((rows[25:40], True), (rows[30:40], False), ([], False)):
+        refresh.apply_order_export(spark, lake, export(part), "e2", full=full)
+        expected = kpis.monthly_kpis(cleaning.clean_orders(export(rows[:20] + part))).collect()
+        assert sorted(map(tuple, refresh.incremental_gold(spark, lake)[0].collect())) == sorted(map(tuple, expected))
+
+
+def _exports(spark, orders):
+    tables = {"orders": (orders, ORDER_SCHEMA), "customers": (_customers(), CUSTOMER_SCHEMA),
+              "products": ([("p1", None, None, None, None, 0, 1, 1, 1)], refresh.EXPORT_SCHEMAS["products"]),
+              "order_items": ([("o1", 1, "p1", "s1", T(2022, 3, 3), 1.5, 0.0)], refresh.EXPORT_SCHEMAS["order_items"])}
+    return {entity: write_csv(spark.createDataFrame(rows, schema).coalesce(1), f"{tempfile.mkdtemp()}/{entity}")
+            for entity, (rows, schema) in tables.items()}
+
+
+def test_names_show_new_tables_only_after_all_checks_pass(spark):
+    lake, names = Lake(tempfile.mkdtemp()), f"t{uuid.uuid4().hex[:8]}_"
+    counts = lambda: [spark.table(f"{names}{layer}.{table}").count() for layer, table, _ in refresh.layer_tables(lake)]
+    low = {"min_months": 1, "min_total": 0, "min_states": 1}
+    for part in (_orders()[:10], _orders(), _orders()[:30]):
+        refresh.checked_refresh(spark, _exports(spark, part), lake, names, **low)
+        assert counts()[0] == len(part)
+    served = counts()
+    with pytest.raises(quality.QualityCheckFailed) as failure:
+        refresh.checked_refresh(spark, _exports(spark, []), lake, names, **low)
+    for check in ("bronze_orders_not_empty", "silver_null_order_ids", "monthly_rows", "monthly_order_total", "state_rows"):
+        assert check in str(failure.value)
+    assert counts() == served
+
+
+def test_a_switch_that_broke_off_is_completed(spark, monkeypatch):
+    root, names = tempfile.mkdtemp(), f"t{uuid.uuid4().hex[:8]}"
+    for version, rows in (("old", 2), ("new", 5)):
+        for table in "xy":
+            spark.range(rows).write.parquet(f"{root}/{version}/{table}")
+    locations = lambda version: {f"{names}.{table}": f"{root}/{version}/{table}" for table in "xy"}
+    served.switch_names(spark, locations("old"), f"{root}/record")
+    point = served.point_table
+
+    def lost(spark, name, location):
+        if "/new/y" in location:
+            raise OSError("lost while switching")
+        point(spark, name, location)
+
+    monkeypatch.setattr(served, "point_table", lost)
+    with pytest.raises(OSError):
+        served.switch_names(spark, locations("new"), f"{root}/record")
+    monkeypatch.undo()
+    assert served.served_locations(spark, f"{root}/record") == locations("new")
+    assert [spark.table(f"{names}.{table}").count() for table in "xy"] == [5, 5]
+
+
+def test_store_settings_reach_reads_by_name(spark):
+    # The store's address and keys are made up for the test.
+    ObjectStore("http://store.example:9000", "key", "secret").connect(spark, "s3a://made-up-bucket/lake")
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    assert conf.get("fs.s3a.bucket.made-up-bucket.endpoint") == "store.example:9000"

@@ -15,6 +15,7 @@ catalog (by default the session catalog).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.layers import Lake
 
+log = logging.getLogger(__name__)
+
 SESSION_CATALOG = "spark_catalog"
 NAMESPACE_COLUMNS = ("catalog_name", "schema_name", "comment")
 TABLE_COLUMNS = ("catalog_name", "schema_name", "table_name", "storage_location", "data_source_format", "comment")
@@ -74,23 +77,24 @@ def register_tables(spark: SparkSession, requests: DataFrame, lake: Lake,
                     catalogs: Mapping[str, str] | None = None) -> tuple[DataFrame, list[str]]:
     """Register each requested table as external Parquet if absent.
 
-    Returns the registered entries (first request per name, for names whose
-    namespace exists) and the error messages of requests that registered
-    nothing.  Locations are resolved against ``lake``.
+    Returns the registered entries (per name, the first request that has a name, a
+    location and a requested namespace) and the error messages of requests that
+    registered nothing, which are logged too.  Locations are resolved against ``lake``.
+    A table that was registered before shows its folder's present files.
     """
-    first = _first_requests(requests, "table", ["catalog_name", "schema_name", "table_name"]).orderBy("request_id")
-    namespaces = {tuple(row) for row in requests.where(F.col("kind") == "schema")
-                  .select("catalog_name", "schema_name").distinct().collect()}
-    errors: list[str] = []
+    namespaces = requests.where(F.col("kind") == "schema").select("catalog_name", "schema_name").distinct()
+    judged = requests.where(F.col("kind") == "table").join(
+        namespaces.withColumn("known", F.lit(True)), ["catalog_name", "schema_name"], "left").withColumn(
+        "problem", F.when(F.col("table_name").isNull() | F.col("storage_location").isNull(),
+                          "a table request needs a table name and a location")
+        .when(F.col("known").isNull(), F.concat(F.lit("namespace "), F.col("schema_name"), F.lit(" was not requested"))))
+    errors = [f"{row['catalog_name']}.{row['schema_name']}.{row['table_name']}: {row['problem']}"
+              for row in judged.where(F.col("problem").isNotNull()).orderBy("request_id").collect()]
+    first = _first_requests(judged.where(F.col("problem").isNull()), "table",
+                            ["catalog_name", "schema_name", "table_name"]).orderBy("request_id")
     registered: list[int] = []
     for row in first.collect():
         name = f"{row['catalog_name']}.{row['schema_name']}.{row['table_name']}"
-        if row["table_name"] is None or row["storage_location"] is None:
-            errors.append(f"{name}: a table request needs a table name and a location")
-            continue
-        if (row["catalog_name"], row["schema_name"]) not in namespaces:
-            errors.append(f"{name}: namespace {row['schema_name']} was not requested")
-            continue
         ident = table_ident(row["catalog_name"], row["schema_name"], row["table_name"], catalogs)
         if not spark.catalog.tableExists(ident.replace("`", "")):
             try:
@@ -98,11 +102,13 @@ def register_tables(spark: SparkSession, requests: DataFrame, lake: Lake,
                 fmt = (row["data_source_format"] or "parquet").lower()
                 clause = "" if row["comment"] is None else f" COMMENT {_sql_text(row['comment'])}"
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} USING {fmt} LOCATION {_sql_text(location)}{clause}")
-                refresh_registered(spark, [ident])
             except Exception as exc:
                 errors.append(f"{name}: {exc}")
                 continue
+        refresh_registered(spark, [ident])
         registered.append(row["request_id"])
+    for error in errors:
+        log.error("table not registered: %s", error)
     ids = spark.createDataFrame([(i,) for i in registered], "request_id bigint")
     return first.join(ids, "request_id", "left_semi").select(*TABLE_COLUMNS), errors
 

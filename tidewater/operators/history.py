@@ -89,6 +89,11 @@ def _append(df: DataFrame, location: str, time_column: str = "collected_at") ->
 
 def write_months(df: DataFrame, location: str, time_column: str = "collected_at") -> str:
     """Write rows into their month partitions, replacing only the months present in ``df``."""
+    finish_replace(df.sparkSession, location, _overwrite_months)  # or it would come back over these rows later
+    return _overwrite_months(df, location, time_column)
+
+
+def _overwrite_months(df: DataFrame, location: str, time_column: str = "collected_at") -> str:
     (_keyed(df, time_column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
@@ -115,6 +120,7 @@ def _batch_months(batch: DataFrame) -> DataFrame:
 def append_new(spark: SparkSession, rows: DataFrame, location: str) -> str:
     """Append the rows whose (ticker, collected_at) is not stored yet; stored rows are untouched."""
     ensure_history(spark, location)
+    finish_replace(spark, location, _overwrite_months)
     batch = rows.select(*HISTORY_COLUMNS).checkpoint()
     stored_keys = _stored_in_months(spark, location, _batch_months(batch)).select(*KEY_COLUMNS)
     _append(batch.join(stored_keys, list(KEY_COLUMNS), "left_anti"), location)
@@ -134,7 +140,7 @@ def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
     ``removed_keys``) already come from a checkpoint.
     """
     ensure_history(spark, location)
-    finish_replace(spark, location, write_months)
+    finish_replace(spark, location, _overwrite_months)
     keys = list(KEY_COLUMNS)
     batch = rows.select(*HISTORY_COLUMNS).withColumn(PARTITION_COLUMN, month_of())
     if not fixed_input:
@@ -154,7 +160,7 @@ def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
             .join(touched.select(*keys), keys, "left_anti"))
     merged = kept.unionByName(batch.join(months, PARTITION_COLUMN, "left_semi")).drop(PARTITION_COLUMN).checkpoint()
     _append(batch.join(months, PARTITION_COLUMN, "left_anti").drop(PARTITION_COLUMN), location)
-    replace_table(merged, location, write_months)
+    replace_table(merged, location, _overwrite_months)
     left = {row[0] for row in merged.select(month_of()).distinct().collect()}
     for (month,) in rewrite.collect():  # a handful: the months of one batch
         if month not in left:  # its last row was removed, so no row replaces the folder's content

@@ -49,13 +49,13 @@ def check_state_coverage(state_gold: DataFrame, min_states: int = 20) -> DataFra
     return counted.select(*_row("state_rows", F.col("n"), min_states, F.col("n") >= min_states))
 
 
-def quality_suite(bronze_orders: DataFrame, silver_orders: DataFrame,
-                  monthly_gold: DataFrame, state_gold: DataFrame) -> DataFrame:
+def quality_suite(bronze_orders: DataFrame, silver_orders: DataFrame, monthly_gold: DataFrame, state_gold: DataFrame,
+                  min_months: int = 24, min_total: int = 90000, min_states: int = 20) -> DataFrame:
     """All five checks; every check is evaluated even when another fails."""
     return (check_not_empty(bronze_orders)
             .unionByName(check_no_null_keys(silver_orders))
-            .unionByName(check_monthly_coverage(monthly_gold))
-            .unionByName(check_state_coverage(state_gold)))
+            .unionByName(check_monthly_coverage(monthly_gold, min_months, min_total))
+            .unionByName(check_state_coverage(state_gold, min_states)))
 
 
 class QualityCheckFailed(RuntimeError):

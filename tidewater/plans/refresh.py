@@ -19,17 +19,19 @@ state's) KPIs depend only on that month's (or state's) silver rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import month_start
 from tidewater.operators import cleaning, kpis, quality
+from tidewater.operators.served import served_locations, switch_names
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.plans.layers import BRONZE, BRONZE_ENTITIES, GOLD, SILVER, Lake
 from tidewater.session import configure
 from tidewater.sources.csv import read_csv
-from tidewater.sources.lake import read_table, write_table
+from tidewater.sources.lake import exists, read_table, write_table
 from tidewater.sources.replace import finish_replace, replace_table
 
 # Declared types of the four raw exports, in their column order.  Zip prefixes
@@ -164,22 +166,33 @@ def refresh_layers(spark: SparkSession, manifest: Mapping[str, str], lake: Lake,
     return _row_counts(spark, layer_tables(lake), lake.store)
 
 
-def quality_run(spark: SparkSession, lake: Lake) -> DataFrame:
+def quality_run(spark: SparkSession, lake: Lake, **thresholds: int) -> DataFrame:
     """The five quality checks over the stored bronze, silver and gold tables (all evaluated)."""
     def table(layer: str, name: str) -> DataFrame:
         return read_table(spark, lake.path(layer, name), lake.store)
     return quality.quality_suite(table(BRONZE, "orders"), table(SILVER, "orders"),
-                                 table(GOLD, "monthly_kpis"), table(GOLD, "state_kpis"))
+                                 table(GOLD, "monthly_kpis"), table(GOLD, "state_kpis"), **thresholds)
 
 
-def checked_refresh(spark: SparkSession, manifest: Mapping[str, str], lake: Lake, retries: int = 1) -> DataFrame:
-    """Rebuild all layers and fail with ``QualityCheckFailed`` unless every quality check passes.
+def checked_refresh(spark: SparkSession, manifest: Mapping[str, str], lake: Lake, names: str = "", retries: int = 1,
+                    **thresholds: int) -> DataFrame:
+    """Rebuild all layers, check them, and only then let the catalog names show the new tables.
 
-    Returns the check results.  Tables registered in the catalog keep showing their
-    old files until they are refreshed, which a caller does after this returns.
+    Two copies of the lake take turns under its root: the new tables are built in the
+    one that isn't served.  Raises ``QualityCheckFailed`` with every failed check, and
+    the names keep the rows they had.  ``thresholds`` are those of ``quality_suite``;
+    tables are served as ``<names><layer>.<table>``.  Returns the check results.
     """
-    refresh_layers(spark, manifest, lake, retries)
-    return quality.enforce(quality_run(spark, lake))
+    if lake.store is not None:
+        lake.store.connect(spark, lake.root)
+    record = f"{lake.root.rstrip('/')}/served"
+    served = served_locations(spark, record)
+    spare = next(copy for copy in (replace(lake, root=f"{lake.root.rstrip('/')}/{turn}") for turn in ("a", "b"))
+                 if copy.gold("monthly_kpis") not in served.values())
+    refresh_layers(spark, manifest, spare, retries)
+    results = quality.enforce(quality_run(spark, spare, **thresholds))
+    switch_names(spark, {f"{names}{layer}.{table}": location for layer, table, location in layer_tables(spare)}, record)
+    return results
 
 
 # Incremental layout --------------------------------------------------------
@@ -225,16 +238,15 @@ def apply_order_export(spark: SparkSession, lake: Lake, export: DataFrame, expor
     """
     configure(spark)
     paths = _incremental_paths(lake)
-    before = [] if full else _silver_orders_incremental(spark, lake).where(F.col(EXPORT_COLUMN) == export_id).select(
-        MONTH_COLUMN).distinct().collect()
+    before = _silver_orders_incremental(spark, lake).where(F.col(EXPORT_COLUMN) == export_id).select(
+        MONTH_COLUMN).distinct().collect() if exists(spark, paths["silver_orders"], lake.store) else []
     full = full or bool(before) or customers is not None
     if customers is not None:
         write_table(cleaning.clean_customers(customers), paths["silver_customers"], lake.store)
-    tagged = export.withColumn(EXPORT_COLUMN, F.lit(export_id))
-    _replace_partitions(tagged, paths["bronze_orders"], (EXPORT_COLUMN,), lake.store)
-
-    bronze = read_table(spark, paths["bronze_orders"], lake.store).where(F.col(EXPORT_COLUMN) == export_id)
-    silver_new = (cleaning.clean_orders(bronze.drop(EXPORT_COLUMN))
+    # Written into the export's own folder, so that an export without rows replaces what was there too.
+    bronze = read_table(spark, write_table(export, f"{paths['bronze_orders']}/{EXPORT_COLUMN}={export_id}", lake.store),
+                        lake.store)
+    silver_new = (cleaning.clean_orders(bronze)
                   .withColumn(EXPORT_COLUMN, F.lit(export_id))
                   .withColumn(MONTH_COLUMN, month_start("purchase_ts")))
     _replace_partitions(silver_new, paths["silver_orders"], (EXPORT_COLUMN, MONTH_COLUMN), lake.store)

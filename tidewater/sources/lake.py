@@ -8,6 +8,7 @@ which Spark passes to the Hadoop file system of that one read or write.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,26 @@ class ObjectStore:
             "fs.s3a.connection.ssl.enabled": str(self.tls).lower(),
         }
 
+    def connect(self, spark: SparkSession, location: str) -> None:
+        """Use these settings for the bucket of ``location`` in everything the session does.
+
+        Tables read by catalog name, the quote history and streams take no options of
+        their own.  Other buckets keep their settings, so two stores can be used at once.
+        """
+        address = urlsplit(location)
+        if address.scheme == "s3a":
+            for name, value in self.options().items():
+                spark.conf.set(name.replace("fs.s3a.", f"fs.s3a.bucket.{address.netloc}."), value)
+
+
+def exists(spark: SparkSession, location: str, store: ObjectStore | None = None) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, value in (store.options() if store else {}).items():
+        conf.set(name, value)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(conf).exists(path)
+
 
 def read_table(spark: SparkSession, location: str, store: ObjectStore | None = None) -> DataFrame:
     """Read a lake table (a Parquet file or folder); timestamps keep their stored wall-clock values."""

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.sources.lake import ObjectStore
+from tidewater.sources.lake import ObjectStore, exists
 
 Write = Callable[[DataFrame, str], object]
 
@@ -22,22 +22,13 @@ def overwrite(df: DataFrame, location: str, store: ObjectStore | None = None) ->
     df.write.mode("overwrite").options(partitionOverwriteMode="static", **options).parquet(location)
 
 
-def _complete(spark: SparkSession, location: str, store: ObjectStore | None) -> bool:
-    """Whether a write to ``location`` was committed."""
-    conf = spark._jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
-    for name, value in (store.options() if store else {}).items():
-        conf.set(name, value)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/_SUCCESS")
-    return path.getFileSystem(conf).exists(path)
-
-
 def finish_replace(spark: SparkSession, location: str, write: Write | None = None, store: ObjectStore | None = None) -> None:
     """Complete a replacement of ``location`` that an earlier run began and did not end.
 
     ``write`` stores rows at a location where a plain overwrite does not do.
     """
     pending = f"{location}.pending"
-    if not _complete(spark, pending, store):
+    if not exists(spark, f"{pending}/_SUCCESS", store):
         return
     rows = spark.read.options(**store.options() if store else {}).parquet(pending)
     if not rows.isEmpty():
