@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import history, quotes
-from tidewater.plans.capture import QuotesRejected, capture_quotes
+from tidewater.plans.capture import QuotesRejected, capture_quotes, capture_slots
 from tidewater.session import work_root
 from tidewater.sources import replace
-from tidewater.sources.provider import fetch_snapshots
+from tidewater.sources.provider import fetch_snapshots, recorded_fetch
 from tidewater.streaming import quotes as stream
 
 T = dt.datetime
@@ -146,13 +147,50 @@ def test_capture_stores_valid_quotes_and_reports_the_rest(spark):
             raise ConnectionError("provider unreachable")
         return {"price": None if ticker == "CCC" else 10.0, "open": 9.0, "high": 11.0, "low": 8.0, "volume": 1000}
 
+    fetch = lambda tickers, slot: fetch_snapshots(tickers, _fake_provider, slot)
     location = f"{work_root(spark, 'capture')}/history"
     for _ in range(2):
         with pytest.raises(QuotesRejected, match="BBB: ConnectionError: provider unreachable; CCC: missing price"):
-            capture_quotes(spark, _tickers(spark), _fake_provider, T(2022, 2, 1), location)
+            capture_quotes(spark, _tickers(spark), fetch, T(2022, 2, 1), location)
     assert [(r.ticker, float(r.price)) for r in history.read_history(spark, location).collect()] == [("AAA", 10.0)]
 
 
+def test_captures_go_on_after_a_failed_one_and_end_in_few_sorted_files(spark):
+    slots = [T(2022, 1, 31, 23, 45), T(2022, 2, 1), T(2022, 2, 1, 0, 15), T(2022, 2, 1, 0, 30)]
+    # Made-up answers: CCC fails once, BBB is missing once.
+    answers = [(t, s, 10.0 + i, 9.0, 11.0, 8.0, 5.0, "timeout" if (t, i) == ("CCC", 1) else None)
+               for i, s in enumerate(slots) for t, _ in TICKERS if (t, i) != ("BBB", 2)]
+    log = spark.createDataFrame(answers, "ticker string, requested_at timestamp_ntz, last_price double, open double, "
+                                         "day_high double, day_low double, last_volume double, error string")
+    location = f"{work_root(spark, 'captures')}/history"
+    for again in (slots, slots[1:2]):
+        failures = capture_slots(spark, _tickers(spark), recorded_fetch(log), again, location)
+        assert failures == {s: m for s, m in ((slots[1], "CCC: timeout"), (slots[2], "BBB: no answer")) if s in again}
+    before = _sorted(history.read_history(spark, location))
+    assert [(r[1], float(r[2])) for r in before if r[1] == "CCC"] == [("CCC", 10.0), ("CCC", 12.0), ("CCC", 13.0)]
+    assert len(before) == 10
+    assert history.compact(spark, location, most_files=2) == ["month=2022-02-01"]
+    assert _sorted(history.read_history(spark, location)) == before
+    february = spark.read.parquet(f"{location}/month=2022-02-01")
+    assert len(february.inputFiles()) == 1
+    assert [r.ticker for r in february.collect()] == ["AAA"] * 3 + ["BBB"] * 2 + ["CCC"] * 2
+
+
+def test_an_append_completes_a_broken_off_replacement_first(spark):
+    def lost(rows, location):
+        raise OSError("lost while writing")
+
+    row = lambda ticker, price: (1, ticker, Decimal(price), None, None, None, None, T(2022, 2, 1))
+    table = lambda *rows: spark.createDataFrame(rows, quotes.HISTORY_SCHEMA)
+    location = f"{work_root(spark, 'pending')}/history"
+    history.write_months(table(row("AAA", 1)), location)
+    with pytest.raises(OSError):
+        replace.replace_table(table(row("AAA", 2)), location, lost)
+    history.append_new(spark, table(row("BBB", 3)), location)
+    history.replace_keys(spark, table(row("CCC", 4)), location)
+    assert {r.ticker: int(r.price) for r in history.read_history(spark, location).collect()} == {"AAA": 2, "BBB": 3, "CCC": 4}
+
+
 def test_log_keeps_one_copy_per_batch_and_groups_folders(spark):
     location = f"{tempfile.mkdtemp()}/rejects"
     slot = T(2022, 2, 1, 0, 15)

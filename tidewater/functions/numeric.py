@@ -117,6 +117,16 @@ def round_away_shortest(c: Column | str, places: int = 4, precision: int = 12) -
     return _round_places(c, HALF_AWAY, places, precision)
 
 
+def with_money(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Add ``out`` = column ``src`` as decimal(18,2) for each ``out: src``, halves away from zero on the shortest form.
+
+    Null for null, NaN and amounts that do not fit.
+    """
+    df = with_rounded(df, {out: (src, HALF_AWAY) for out, src in targets.items()}, places=2, precision=18)
+    # From a billion on, a double's own digits are cast.
+    return df.withColumns({out: F.coalesce(F.col(out), F.col(src).try_cast("decimal(18,2)")) for out, src in targets.items()})
+
+
 def overflow_threshold(rule: str, places: int = 4, precision: int = 12) -> tuple[float, bool]:
     """The least magnitude whose rounding no longer fits ``decimal(precision, places)``.
 

@@ -11,15 +11,21 @@ unique:
 * ``append_new`` only adds rows whose key is not stored yet: stored rows are
   never rewritten, and a batch retried after a failure adds nothing twice
   (Spark commits a write's files at job end, so a failed attempt leaves none);
+  ``append_batch`` does this for the rows of one batch time with fewer jobs;
 * ``replace_keys`` stores a batch so that its rows supersede stored rows of
   the same key.  Rows of new keys are appended; only months where the batch
   supersedes a stored row (a late or retried response) are rewritten.
 
+Appends leave one small file or more per batch; ``compact`` turns a month that
+has many into few files sorted by ticker.
+
 Readers pass the schema, so an empty history reads as zero rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,6 +133,38 @@ def append_new(spark: SparkSession, rows: DataFrame, location: str) -> str:
     return location
 
 
+def append_batch(spark: SparkSession, rows: DataFrame, location: str, slot: dt.datetime) -> str:
+    """Append the rows of one batch time (naive UTC) except for tickers that it is stored for already."""
+    finish_replace(spark, location, _overwrite_months)
+    stored = spark.read.schema(_stored_schema(HISTORY_SCHEMA)).parquet(ensure_history(spark, location)).where(
+        (F.col(PARTITION_COLUMN) == F.lit(slot.date().replace(day=1)))
+        & (F.col("collected_at") == F.lit(slot.replace(tzinfo=dt.timezone.utc))))
+    _append(rows.select(*HISTORY_COLUMNS).join(stored.select("ticker"), "ticker", "left_anti").select(*HISTORY_COLUMNS), location)
+    return location
+
+
+def compact(spark: SparkSession, location: str, most_files: int = 100) -> list[str]:
+    """Rewrite every month with more than ``most_files`` files as few files, sorted by ticker, newest first.
+
+    Returns these months' folder names.  Nothing is read where there are none.
+    """
+    finish_replace(spark, location, _overwrite_months)
+    stored = spark.read.schema(_stored_schema(HISTORY_SCHEMA)).parquet(location)
+    files = Counter(path.rsplit("/", 2)[1] for path in stored.inputFiles())
+    crowded = sorted(month for month, count in files.items() if count > most_files)
+    if crowded:
+        months = [dt.date.fromisoformat(month.partition("=")[2]) for month in crowded]
+        replace_table(stored.where(F.col(PARTITION_COLUMN).isin(months)).select(*HISTORY_COLUMNS), location, _write_sorted)
+    return crowded
+
+
+def _write_sorted(df: DataFrame, location: str) -> None:
+    order = (F.col(PARTITION_COLUMN), F.col("ticker"), F.col("collected_at").desc())
+    (df.withColumn(PARTITION_COLUMN, month_of()).repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
+     .partitionBy(PARTITION_COLUMN).parquet(location))
+
+
 def replace_keys(spark: SparkSession, rows: DataFrame, location: str,
                  removed_keys: DataFrame | None = None, fixed_input: bool = False) -> str:
     """Store ``rows`` so that they supersede stored rows with the same (ticker, collected_at).

@@ -142,8 +142,12 @@ def reject_reason(policy: str = LENIENT) -> Column:
 
 def validated(responses: DataFrame, tickers: DataFrame, policy: str = LENIENT) -> DataFrame:
     """Counted responses with their list position, policy values and reject reason (null when accepted)."""
-    listed = with_policy_values(with_listing(counted_responses(responses), tickers), policy)
-    return listed.withColumn("reason", reject_reason(policy))
+    return judged(counted_responses(responses), tickers, policy)
+
+
+def judged(counted: DataFrame, tickers: DataFrame, policy: str = LENIENT) -> DataFrame:
+    """Like ``validated``, for responses of which every one counts; works on streams."""
+    return with_policy_values(with_listing(counted, tickers), policy).withColumn("reason", reject_reason(policy))
 
 
 def to_history(accepted: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Sales figures: money per product category, seller scorecards, returning customers and kept delivery dates."""
+"""Sales figures: orders with their money, category sales, seller scorecards, returning customers, kept delivery
+dates and products bought together."""
 
 from __future__ import annotations
 
@@ -6,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import days_between, month_start
-from tidewater.operators.kpis import DELIVERED
+from tidewater.functions.numeric import with_money
+from tidewater.operators.kpis import CANCELED, DELIVERED
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
@@ -14,6 +16,44 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.dropDuplicates(["order_id", "order_item_id"])
 
 
+def order_facts(silver_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """One row per order with its milestones and money, however many versions and copies of it there are.
+
+    The customer is that of the earliest version.  An order was delivered or canceled
+    if any version says so.  Money is null where no line has a usable amount.
+    """
+    status = F.col("order_status")
+    orders = silver_orders.groupBy("order_id").agg(
+        F.min(F.struct("purchase_ts", "customer_id")).alias("bought"),
+        F.max("delivered_ts").alias("delivered_ts"), F.max("estimated_ts").alias("estimated_ts"),
+        (F.count_if(status == DELIVERED) > 0).alias("is_delivered"), (F.count_if(status == CANCELED) > 0).alias("is_canceled"))
+    lines = with_money(distinct_lines(order_lines), {"paid": "price", "sent": "freight_value"}).groupBy("order_id").agg(
+        F.count("*").alias("item_count"), F.sum("paid").cast("decimal(18,2)").alias("revenue"),
+        F.sum("sent").cast("decimal(18,2)").alias("freight"))
+    return orders.join(lines, "order_id", "left").select(
+        "order_id", "bought.customer_id", "bought.purchase_ts", "delivered_ts", "estimated_ts", "is_delivered", "is_canceled",
+        F.coalesce("item_count", F.lit(0)).alias("item_count"), "revenue", "freight")
+
+
+def bought_together(order_lines: DataFrame, most: int = 5) -> DataFrame:
+    """For each product, the ``most`` products that share the most orders with it; ties go to the smaller id.
+
+    Each pair is counted once, in the order of its ids, before it is listed for both
+    products.  Pairs are pre-counted where they arise, and Spark cuts each product's
+    list to ``most`` rows before and after it moves them.
+    """
+    bought = order_lines.select("order_id", "product_id").distinct()
+    other = bought.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = bought.join(other, "order_id").where(F.col("product_id") < F.col("companion_id")).groupBy(
+        "product_id", "companion_id").agg(F.count("*").alias("order_count"))
+    both = pairs.select(F.explode(F.array(F.struct("product_id", "companion_id"),
+                                          F.struct(F.col("companion_id").alias("product_id"),
+                                                   F.col("product_id").alias("companion_id")))).alias("pair"), "order_count")
+    best_first = Window.partitionBy("product_id").orderBy(F.desc("order_count"), "companion_id")
+    return both.select("pair.*", "order_count").withColumn("companion_rank", F.row_number().over(best_first)).where(
+        F.col("companion_rank") <= most).select("product_id", "companion_rank", "companion_id", "order_count")
+
+
 def category_sales(order_lines: DataFrame, silver_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, items, revenue and freight per purchase month and product category.
 

@@ -1,33 +1,74 @@
-"""Capture one slot's quotes from a provider: fetch, validate, store, then report what failed."""
+"""Capture quotes from a provider, one batch time after another: fetch, validate, store, then report what failed."""
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import history, quotes
-from tidewater.session import configure
-from tidewater.sources.provider import Provider, fetch_snapshots
+from tidewater.session import configure, work_root
+from tidewater.sources.lake import source_table
+from tidewater.sources.provider import fetch_snapshots, recorded_fetch, recorded_provider
+
+log = logging.getLogger(__name__)
+
+#: (tickers, slot) -> one response per ticker; ``fetch_snapshots`` with a provider is one.
+Fetch = Callable[[DataFrame, dt.datetime], DataFrame]
 
 
 class QuotesRejected(RuntimeError):
     """Some tickers gave no valid quote; the message lists each as ``ticker: reason``."""
 
 
-def capture_quotes(spark: SparkSession, tickers: DataFrame, provider: Provider, slot: dt.datetime, location: str,
+def capture_quotes(spark: SparkSession, tickers: DataFrame, fetch: Fetch, slot: dt.datetime, location: str,
                    policy: str = quotes.LENIENT) -> str:
     """Fetch ``slot`` (naive UTC) for all ``tickers`` (ticker, position) and store the valid quotes in the history.
 
     Raises ``QuotesRejected`` after the valid quotes are stored.  A repeated capture
-    replaces the quotes that it gets again and keeps those that now fail.
+    adds the quotes that failed before and leaves those that are stored.
     """
     configure(spark)
-    responses = fetch_snapshots(tickers, provider, slot).checkpoint()
-    checked = quotes.validated(responses, tickers, policy).checkpoint()
-    history.replace_keys(spark, quotes.to_history(checked.where(F.col("reason").isNull())), location, fixed_input=True)
+    checked = quotes.validated(fetch(tickers, slot), tickers, policy).checkpoint()  # a provider can't be asked again
+    history.append_batch(spark, quotes.to_history(checked.where(F.col("reason").isNull())), location, slot)
+    history.compact(spark, location)
     outcome = quotes.batch_outcomes(checked).first()
     if outcome is not None and outcome["failed"]:
         raise QuotesRejected(outcome["message"])
     return location
+
+
+def capture_slots(spark: SparkSession, tickers: DataFrame, fetch: Fetch, slots: Iterable[dt.datetime],
+                  location: str) -> dict[dt.datetime, str]:
+    """Capture each slot in turn; one that fails is logged and doesn't stop the next.  Returns the failures by slot."""
+    failures = {}
+    for slot in slots:
+        try:
+            capture_quotes(spark, tickers, fetch, slot, location)
+        except QuotesRejected as rejected:
+            log.error("quotes of %s: %s", slot, rejected)
+            failures[slot] = str(rejected)
+    return failures
+
+
+def quote_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every listed ticker's quote at the newest time of a recorded provider, fetched ticker by ticker in parallel."""
+    configure(spark)
+    answers = source_table(spark, source_dir, "provider_log")
+    newest = answers.agg(F.max("requested_at")).first()[0]
+    tickers = source_table(spark, source_dir, "ticker_list")
+    return fetch_snapshots(tickers, recorded_provider(answers, newest), newest, clock=lambda: newest)
+
+
+def quote_capture_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quote history after one capture for every request time of a recorded provider."""
+    configure(spark)
+    answers = source_table(spark, source_dir, "provider_log")
+    tickers = source_table(spark, source_dir, "ticker_list").select("ticker", "position").checkpoint()
+    slots = [row[0] for row in answers.select("requested_at").distinct().orderBy("requested_at").collect()]
+    location = history.ensure_history(spark, f"{work_root(spark, 'capture')}/history")
+    capture_slots(spark, tickers, recorded_fetch(answers), slots, location)
+    return history.read_history(spark, location)

@@ -101,10 +101,14 @@ WHERE h.ticker = (SELECT ticker FROM t)
 ORDER BY h.collected_at DESC
 """
 
-QUOTE_DAILY_BARS_SQL = f"""
+QUOTE_CAPTURE_SQL = f"""
 WITH quote_feed AS (SELECT ticker, requested_at AS slot, requested_at AS received_at, last_price AS price, open, day_high AS high,
-                           day_low AS low, last_volume AS volume, error AS fetch_error FROM provider_log),
-h AS ({QUOTES_LENIENT_SQL})
+                           day_low AS low, last_volume AS volume, error AS fetch_error FROM provider_log)
+SELECT * FROM ({QUOTES_LENIENT_SQL})
+"""
+
+QUOTE_DAILY_BARS_SQL = f"""
+WITH h AS ({QUOTE_CAPTURE_SQL})
 SELECT ticker, CAST(timezone('UTC', collected_at) AS DATE) AS day, arg_min(price, collected_at) AS first_price,
        max(price) AS high_price, min(price) AS low_price, arg_max(price, collected_at) AS last_price,
        arg_max(volume, collected_at) FILTER (WHERE volume IS NOT NULL) AS volume, count(*) AS quote_count

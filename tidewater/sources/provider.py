@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.quotes import RESPONSE_SCHEMA
 
 FIELDS = ("price", "open", "high", "low", "volume")
+NO_ANSWER = "no answer"
 Provider = Callable[[str, dt.datetime], dict]
 
 
@@ -55,6 +56,31 @@ def fetch_snapshots(tickers: DataFrame, provider: Provider, slot: dt.datetime, p
     return spread.mapInPandas(_fetcher(provider, slot, now), RESPONSE_SCHEMA)
 
 
+def recorded_provider(log: DataFrame, slot: dt.datetime) -> Provider:
+    """A provider that gives a recorded log's answers at ``slot``; it holds one answer per ticker of the log."""
+    answers = {row["ticker"]: row.asDict() for row in recorded_responses(log.where(F.col("requested_at") == F.lit(slot))).collect()}
+
+    def answer(ticker: str, _: dt.datetime) -> dict:
+        if ticker not in answers:
+            raise LookupError(NO_ANSWER)
+        if answers[ticker]["fetch_error"] is not None:
+            raise ConnectionError(answers[ticker]["fetch_error"])
+        return answers[ticker]
+
+    return answer
+
+
+def recorded_fetch(log: DataFrame) -> Callable[[DataFrame, dt.datetime], DataFrame]:
+    """Like ``fetch_snapshots``, from a recorded log; errors keep their wording."""
+    def fetch(tickers: DataFrame, slot: dt.datetime) -> DataFrame:
+        at = F.lit(slot).cast("timestamp_ntz")
+        answers = recorded_responses(log.where(F.col("requested_at") == at)).withColumn("answered", F.lit(True))
+        return tickers.select("ticker").join(answers, "ticker", "left").select(
+            "ticker", at.alias("slot"), at.alias("received_at"), *FIELDS,
+            F.when(F.col("answered"), F.col("fetch_error")).otherwise(NO_ANSWER).alias("fetch_error"))
+    return fetch
+
+
 def recorded_responses(log: DataFrame) -> DataFrame:
     """A provider's recorded answers (``ticker, requested_at, last_price, ...``) as responses to the requests."""
     return log.select(
