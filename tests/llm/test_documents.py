@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tidewater.llm import licenses, line_dedup, mixing, sharding, simhash
 from tidewater.llm.links import connected, join_labels
+from tidewater.session import work_root
 
 
 def plain_fingerprint(text: str | None, n: int) -> int:
@@ -178,3 +180,13 @@ def test_shards_are_equal_and_slots_gapless(spark, odd_docs, odd_rows, no_docs):
     assert sorted(map(len, slots.values())) == [428, 428, 428, 429, 429, 429, 429]
     more = {r.doc_id: r.shard for r in sharding.shard_documents(docs, 8).collect()}
     assert sum(homes[i] != more[i] for i in homes) < 0.5 * len(homes)
+
+
+def test_written_shards_hold_every_row_once(spark, odd_docs):
+    folder = f"{work_root(spark, 'written-shards')}/shards"
+    docs = odd_docs.unionAll(odd_docs).unionAll(odd_docs.withColumn("doc_id", F.lit(None).cast("long")))
+    places = sharding.write_shards(docs, folder, shards=4)
+    written = spark.read.schema(f"{docs._jdf.schema().toDDL()}, shard int").parquet(folder)
+    assert Counter(map(tuple, written.drop("shard").collect())) == Counter(map(tuple, docs.collect()))
+    counts = [{r.shard: r["count"] for r in table.groupBy("shard").count().collect()} for table in (places, written)]
+    assert counts[0] == counts[1] and max(counts[0].values()) - min(counts[0].values()) <= 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -45,6 +47,16 @@ def test_embedding_links_match_brute_force(spark, vector_rows, monkeypatch, cell
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == want
 
 
+def test_cells_of_many_vectors_take_little_memory():
+    random = np.random.default_rng(2)
+    v, cells = (embedding_dedup.unit(random.normal(size=(n, 64))) for n in (10_000, 200))
+    tracemalloc.start()
+    own = sum(int((~visits).sum()) for _, _, visits in embedding_dedup.visited_cells(v, cells, 0.2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert own == len(v) and peak < 50e6
+
+
 def test_no_embeddings(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert embedding_dedup.near_duplicates(empty).count() == 0

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidewater.llm import encoding, packing, token_files
-from tidewater.session import work_root
+from tidewater.sources.lake import ObjectStore
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
@@ -77,6 +77,13 @@ def test_token_files_round_trip(spark, odd_docs, odd_rows, no_docs, tokenizers):
     assert token_files.written_and_read(no_docs, path).count() == 0
 
 
+def test_object_store_addresses_use_the_session_settings():
+    # The store's address and keys are made up for the test; nothing connects to it.
+    store = ObjectStore("http://store.example:9000", "key", "secret")
+    files, path = token_files.filesystem("s3a://bucket/tokens/x.dac", store)
+    assert (files.type_name, path) == ("s3", "bucket/tokens/x.dac")
+
+
 def test_any_token_can_be_read(spark, tmp_path):
     ids = np.random.default_rng(5).choice([3, 255, 256, 49_000, 70_000, 1 << 24], 5000).astype("<u4")
     (tmp_path / "x.dac").write_bytes(b"".join(token_files.encoded_file([7, 9], [1200, 5000], ids)))

@@ -30,6 +30,8 @@ BLOCK = 2000
 SAMPLE = 50
 MOST_CELLS = 20_000
 ROUNDS = 10
+#: Vectors that are compared with all centroids at once.
+ROWS = 512
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -41,7 +43,7 @@ def spherical_centroids(directions: np.ndarray, cells: int, seed: int = 3) -> np
     random = np.random.default_rng(seed)
     centroids = directions[random.choice(len(directions), min(cells, len(directions)), replace=False)]
     for _ in range(ROUNDS):
-        cell = (directions @ centroids.T).argmax(axis=1)
+        cell = np.concatenate([(directions[at: at + ROWS] @ centroids.T).argmax(axis=1) for at in range(0, len(directions), ROWS)])
         sums = np.zeros_like(centroids)
         np.add.at(sums, cell, directions)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -49,6 +51,22 @@ def spherical_centroids(directions: np.ndarray, cells: int, seed: int = 3) -> np
     return np.unique(centroids, axis=0)
 
 
+def visited_cells(directions: np.ndarray, cells: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which cells each unit vector belongs to: its own, and those of smaller numbers in which a partner may lie.
+
+    Yields the vectors' places, their cells and whether they only visit them, for
+    ``ROWS`` vectors at a time, so that memory grows with the number of cells alone.
+    """
+    for at in range(0, len(directions), ROWS):
+        near = directions[at: at + ROWS] @ cells.T
+        home = near.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * (cells[home] @ cells.T), 0))  # between unit centroids
+        behind = near[np.arange(len(near)), home][:, None] - near
+        # The last term covers rounding in ``apart``; it lets a few more vectors visit, never fewer.
+        row, cell = np.nonzero((behind <= reach * apart + 1e-7) & (np.arange(len(cells)) <= home[:, None]))
+        yield at + row, cell, cell != home[row]
+
+
 def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98, vec_id: str = "vec_id", embedding: str = "embedding",
                     label: str = "label") -> DataFrame:
     """Link vectors of equal label whose cosine (in double precision) is at least ``least_cosine``.
@@ -57,7 +75,8 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.98, vec_id: str
     number of other vectors linked directly, the smallest vec_id that links reach,
     and whether the vector is its group's representative.  Vectors that are null,
     zero or hold null or non-finite components, and those without a label, link
-    with nothing; so do vectors of different lengths.
+    with nothing; so do vectors of different lengths.  Rows that repeat a vec_id are
+    vectors of their own.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(label).alias("label"),
                           F.col(embedding).cast("array<double>").alias("v"))
@@ -104,12 +123,8 @@ def _compared(distinct: DataFrame, least_cosine: float) -> DataFrame:
                 if cells is None:
                     yield part.assign(cell=0, visits=False)
                     continue
-                near = unit(np.stack(part["v"])) @ cells.T
-                home = near.argmax(axis=1)
-                apart = np.linalg.norm(cells[home][:, None] - cells[None], axis=2)
-                inside = near[np.arange(len(near)), home][:, None] - near <= reach * apart
-                row, cell = np.nonzero(inside & (np.arange(len(cells)) <= home[:, None]))
-                yield part.iloc[row].assign(cell=cell, visits=cell != home[row])
+                for row, cell, visits in visited_cells(unit(np.stack(part["v"])), cells, reach):
+                    yield part.iloc[row].assign(cell=cell, visits=visits)
 
     columns = distinct.select("label", "dims", "id", "copies", "v")
     schema = f"label {kind}, dims int, id long, copies long, v array<double>, cell int, visits boolean"

@@ -79,10 +79,13 @@ def shard_documents(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", t
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = 16, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Write the documents to ``folder`` with one subfolder for each shard; returns their places."""
-    places = stored(shard_documents(docs, shards, doc_id, text), "shards")
-    chosen = places.select(F.col("doc_id").alias("_doc"), F.col("text_crc32").alias("_crc"), "shard").distinct()
-    content = F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary"))
-    (docs.join(chosen, docs[doc_id].eqNullSafe(F.col("_doc")) & (content == F.col("_crc"))).drop("_doc", "_crc")
+    """Write the documents to ``folder`` with one subfolder for each shard; returns their places.
+
+    Every row is written once, also if it shares its doc_id or has none.  A column
+    ``shard`` of the documents gives way to the new one.
+    """
+    rows = stored(docs.drop("shard").withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    places = stored(shard_documents(rows, shards, "_row", text), "shards").withColumnRenamed("doc_id", "_row")
+    (rows.join(places.select("_row", "shard"), "_row").drop("_row")
      .hint("rebalance", "shard").write.partitionBy("shard").parquet(folder))
-    return places
+    return rows.select("_row", F.col(doc_id).alias("doc_id")).join(places, "_row").drop("_row")

@@ -176,6 +176,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     roots = connected(near_links(coded.select("code").distinct(), max_bits))
     grouped = coded.join(roots, coded["code"] == roots["node"], "left").select(
         "doc_id", "code", F.coalesce("root", "code").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # A written table: the join then deals the documents anew, and Spark can split those of a large group among tasks.
+    smallest = stored(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")), "document-groups")
     return grouped.join(smallest, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")

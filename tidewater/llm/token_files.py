@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.encoding import ID, encoder, tokenizer_json
 from tidewater.llm.frames import stored
 from tidewater.session import work_root
+from tidewater.sources.lake import ObjectStore
 
 MAGIC = b"TOKENDAC"
 WIDE = np.dtype("<i8")
@@ -37,10 +38,18 @@ TEXTS = 64
 READ_TOKENS = 1_000_000
 
 
-def filesystem(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    """The file system of a folder or file that all executors reach, and the path in it."""
+def filesystem(uri: str, store: ObjectStore | None = None) -> tuple[pa.fs.FileSystem, str]:
+    """The file system of a folder or file that all executors reach, and the path in it.
+
+    ``store`` has the settings of ``s3a://`` addresses; without it, those of the machine hold.
+    """
     if uri.startswith("file:"):
         return pa.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    if uri.startswith("s3a://"):
+        settings = {} if store is None else {
+            "access_key": store.access_key, "secret_key": store.secret_key, "scheme": "https" if store.tls else "http",
+            "endpoint_override": store.options()["fs.s3a.endpoint"], "force_virtual_addressing": not store.path_style}
+        return pa.fs.S3FileSystem(**settings), uri.removeprefix("s3a://")
     return pa.fs.FileSystem.from_uri(uri)
 
 
@@ -61,8 +70,8 @@ def encoded_file(doc_ids: list[int], ends: list[int], ids: np.ndarray) -> list[b
 class TokenFile:
     """Random access to one file; only the bytes asked for are read."""
 
-    def __init__(self, uri: str):
-        files, path = filesystem(uri)
+    def __init__(self, uri: str, store: ObjectStore | None = None):
+        files, path = filesystem(uri, store)
         self.file = files.open_input_file(path)
         if self.file.read_at(len(MAGIC), 0) != MAGIC:
             raise ValueError(f"not a token file: {uri}")
@@ -112,10 +121,10 @@ def write_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int =
     without a doc_id, which nothing could ask for, are left out.  A file gets its
     name when it is complete, so a repeated task does no harm.
     """
-    definition = tokenizer_json(tokenizer_path)
+    definition, store = tokenizer_json(tokenizer_path), ObjectStore.from_conf(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, files, root = encoder(definition, end_id).encode, *filesystem(folder)
+        encode, files, root = encoder(definition, end_id).encode, *filesystem(folder, store)
         files.create_dir(root, recursive=True)
         part, count = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
@@ -153,11 +162,12 @@ def write_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int =
 
 def read_documents(files: DataFrame) -> DataFrame:
     """Read every document of the listed files: ``doc_id, start, n_tokens, ids`` (32-bit)."""
+    store = ObjectStore.from_conf(files.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                file = TokenFile(row["path"])
+                file = TokenFile(row["path"], store)
                 starts = np.concatenate(([0], file.ends[:-1]))
                 at = 0
                 while at < len(starts):
