@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,7 +106,7 @@ def test_stream_with_restart_equals_batch_policy(spark):
     feed = sorted(_feed(), key=lambda r: r[2])
     tickers = _tickers(spark)
     locations = {"history": f"{root}/history", "rejects": f"{root}/rejects", "outcomes": f"{root}/outcomes",
-                 "latest": f"{root}/latest", "responses": f"{root}/responses"}
+                 "latest": f"{root}/latest"}
     _write_chunk(spark, feed[:4], f"{root}/feed/c0")
     stream.run_available(spark, stream.response_stream(spark, f"{root}/feed/*"), tickers, locations, f"{root}/cp")
     _write_chunk(spark, feed[4:7], f"{root}/feed/c1")
@@ -226,17 +227,14 @@ def test_compacting_a_closed_log_group_keeps_its_rows(spark):
 def test_stream_corrections_reach_history_and_latest(spark):
     """Made-up responses, one micro-batch each: a lower retry, a rejected only quote of a month, and old responses last."""
     root = work_root(spark, "corrections")
-    locations = {name: f"{root}/{name}" for name in ("responses", "history", "rejects", "outcomes", "latest")}
+    locations = {name: f"{root}/{name}" for name in ("history", "rejects", "outcomes", "latest")}
     tickers = spark.createDataFrame([("AAA", 0), ("BBB", 1)], "ticker string, position int")
     march, april = T(2022, 3, 1, 10), T(2022, 4, 1, 10)
 
     def batch(number, ticker, slot, price, minutes=None):
         received = slot + dt.timedelta(minutes=number if minutes is None else minutes)
-        row = (ticker, slot, received, price, 1.0, 1.0, 1.0, 1.0, None)
-        columns = ["ticker", "slot", "received_at", "price", "open", "high", "low", "volume", "fetch_error"]
-        rows = spark.createDataFrame([row], ", ".join(f"{c} {t}" for c, t in zip(
-            columns, ["string", "timestamp_ntz", "timestamp_ntz", *["double"] * 5, "string"])))
-        stream.process_batch(spark, rows, number, tickers, locations)
+        _write_chunk(spark, [(ticker, slot, received, price, 1.0, 1.0, 1.0, 1.0, None)], f"{root}/feed/c{number}")
+        stream.run_available(spark, stream.response_stream(spark, f"{root}/feed/*"), tickers, locations, f"{root}/checkpoint")
 
     def prices(df):
         return sorted((r.ticker, float(r.price)) for r in df.collect())
@@ -263,6 +261,39 @@ def test_stream_corrections_reach_history_and_latest(spark):
     assert sorted(outcomes.values()) == [(0, 1), (2, 0)]
 
 
+class _State:
+    """Stands in for the state of one slot."""
+    def __init__(self):
+        self.value, self.timeout, self.hasTimedOut = None, None, False
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def update(self, value):
+        self.value = value
+
+    def setTimeoutDuration(self, duration):
+        self.timeout = duration
+
+    def remove(self):
+        self.value = None
+
+
+def test_a_slot_remembers_what_was_received_last_and_is_forgotten_in_time():
+    state, step = _State(), stream.last_received(keep_days=2)
+
+    def batch(*rows):
+        chunk = pd.DataFrame(rows, columns=["who", "received", "answer"])
+        return {(r.who, r.answer, r.new) for frame in step(("slot",), iter([chunk]), state) for r in frame.itertuples()}
+
+    assert batch(("A", "10:02", "a2"), ("A", "10:01", "a1"), ("B", "10:01", "b1")) == {("A", "a2", True), ("B", "b1", True)}
+    assert batch(("B", "10:00", "b0")) == {("A", "a2", False), ("B", "b1", True)}
+    assert batch(("B", "10:01", "b1"), ("B", "10:01", "b2")) == {("A", "a2", False), ("B", "b1", True), ("B", "b2", True)}
+    assert state.timeout == 2 * 86_400_000
+    state.hasTimedOut = True
+    assert list(step(("slot",), iter([]), state)) == [] and not state.exists
+
+
 def test_a_broken_off_replacement_is_completed(spark):
     location = f"{work_root(spark, 'replace')}/table"
     replace.overwrite(spark.range(5), location)

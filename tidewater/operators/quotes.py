@@ -18,6 +18,8 @@ execution splits the hot tickers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ MAX_TICKER_LENGTH = 10
 ID_POSITION_FACTOR = 10_000_000
 PRICE_FIELDS = ("price", "open", "high", "low")
 VALUE_FIELDS = ("price", "open", "high", "low", "volume", "fetch_error")
+VALUE_SCHEMA = "price double, open double, high double, low double, volume double, fetch_error string"
 
 LENIENT = "lenient"
 STRICT = "strict"
@@ -74,14 +77,17 @@ def batch_key(slot: Column | str = "slot") -> Column:
     return F.floor(epoch_micros_utc(slot) / F.lit(1_000_000)).cast("long")
 
 
-def counted_responses(responses: DataFrame) -> DataFrame:
-    """One response per (ticker, slot): the last received, then the greatest price (NaN highest)."""
+def counted_responses(responses: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One response per (ticker, slot): the last received, then the greatest price (NaN highest).
+
+    ``also`` names further columns to keep, which are equal within a ticker and slot.
+    """
     winner = F.max(F.struct(
         F.col("received_at").alias("received_at"),
         *[F.col(c).alias(c) for c in VALUE_FIELDS],
     )).alias("w")
-    return (responses.groupBy("ticker", "slot").agg(winner)
-            .select("ticker", "slot", "w.received_at", *[f"w.{c}" for c in VALUE_FIELDS]))
+    return (responses.groupBy("ticker", "slot").agg(winner, *[F.any_value(c).alias(c) for c in also])
+            .select("ticker", "slot", "w.received_at", *[f"w.{c}" for c in VALUE_FIELDS], *also))
 
 
 def with_listing(counted: DataFrame, tickers: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -140,9 +146,9 @@ def reject_reason(policy: str = LENIENT) -> Column:
     return reason.when(too_large, F.lit(REASON_VALUE_TOO_LARGE))
 
 
-def validated(responses: DataFrame, tickers: DataFrame, policy: str = LENIENT) -> DataFrame:
+def validated(responses: DataFrame, tickers: DataFrame, policy: str = LENIENT, also: Sequence[str] = ()) -> DataFrame:
     """Counted responses with their list position, policy values and reject reason (null when accepted)."""
-    return judged(counted_responses(responses), tickers, policy)
+    return judged(counted_responses(responses, also), tickers, policy)
 
 
 def judged(counted: DataFrame, tickers: DataFrame, policy: str = LENIENT) -> DataFrame:

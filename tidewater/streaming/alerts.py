@@ -39,7 +39,8 @@ def moves(percent: int):
                 reference = units
         if seen is not None:
             state.update((reference, seen))
-        yield pd.DataFrame(rows, columns=["ticker", "at", "reference", "units", "change_pct"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["ticker", "at", "reference", "units", "change_pct"])
     return step
 
 

@@ -1,12 +1,15 @@
 """The 15-minute quote capture as a Structured Streaming job.
 
 Provider responses arrive as a stream (files of responses in arrival order, or
-any streaming DataFrame with the response schema).  Each micro-batch is read
-once and added to the stored responses.  Then, in this order:
-
-1. all stored responses of the batch's slots are counted and validated under the
-   lenient policy, so that the last one received decides, in whatever order they
-   arrive, and a slot's outcome covers the whole slot;
+any streaming DataFrame with the response schema).  The stream keeps a small state
+for each slot: the response received last of every ticker.  A late response
+therefore costs a look at its own slot, not at the month's responses.  A slot is
+forgotten some days after its last response; one that comes later still counts as
+the newest.  For each micro-batch, in this order:
+
+1. the responses that count in the batch's slots are validated under the lenient
+   policy, so that the last one received decides, in whatever order they arrive,
+   and a slot's outcome covers the whole slot;
 2. accepted rows are stored in the history so that a late or retried response
    supersedes the stored row of its (ticker, slot), and a counted response
    that is now rejected removes it; stored rows of other keys are untouched;
@@ -19,28 +22,38 @@ once and added to the stored responses.  Then, in this order:
 4. the latest-row-per-ticker table is updated for the tickers the batch touched.
 
 ``foreachBatch`` runs at least once per micro-batch: every step is keyed
-(history by ticker and time, logs by batch id, latest by ticker; a response
-stored twice counts once), so a
-re-run after a failure or restart writes the same rows again instead of adding
+(history by ticker and time, logs by batch id, latest by ticker), and the state
+belongs to the stream's checkpoint, so a re-run after a failure or restart writes the same rows again instead of adding
 copies.  Rejects never stop the stream; they are recorded and the next batch runs.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators import history, quotes
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import configure
+from tidewater.sources.lake import exists
 from tidewater.sources.replace import finish_replace, replace_table
 
 BATCH_ID_COLUMN = "batch_id"
 LOG_GROUP_COLUMN = "batch_group"
 LOG_BATCHES_PER_FOLDER = 1000
 LATEST_SCHEMA = quotes.HISTORY_SCHEMA
-RESPONSE_COLUMNS = ("ticker", "slot", "received_at", *quotes.VALUE_FIELDS)
+#: Days for which a slot's responses are remembered after the last one came.
+KEEP_DAYS = 7
+MS_PER_DAY = 86_400_000
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+STATE_SCHEMA = "responses string"
+COUNTED_SCHEMA = "slot string, who string, answer string, new boolean"
 REJECT_COLUMNS = ("batch_id", "ticker", "slot", "reason")
 REJECT_SCHEMA = "batch_id bigint, ticker string, slot timestamp_ntz, reason string"
 OUTCOME_COLUMNS = ("batch_id", "collected_at", "accepted_count", "rejected_count", "failed", "message")
@@ -66,10 +79,9 @@ def read_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
 
 
 def _logged(spark: SparkSession, location: str, schema: str, batch_id: int) -> bool:
-    try:
-        stored = spark.read.schema(f"{schema}, {LOG_GROUP_COLUMN} bigint").parquet(location)
-    except Exception:
+    if not exists(spark, location):
         return False
+    stored = spark.read.schema(f"{schema}, {LOG_GROUP_COLUMN} bigint").parquet(location)
     own = stored.where((F.col(LOG_GROUP_COLUMN) == _batch_group(batch_id)) & (F.col(BATCH_ID_COLUMN) == batch_id))
     return not own.isEmpty()
 
@@ -79,7 +91,7 @@ def append_log(spark: SparkSession, rows: DataFrame, location: str, schema: str,
     if _logged(spark, location, schema, batch_id):
         return
     (rows.withColumn(LOG_GROUP_COLUMN, F.lit(_batch_group(batch_id)).cast("bigint"))
-     .coalesce(1).write.mode("append").option("compression", "snappy")
+     .hint("rebalance").write.mode("append").option("compression", "snappy")
      .partitionBy(LOG_GROUP_COLUMN).parquet(location))
 
 
@@ -90,10 +102,9 @@ def compact_log(spark: SparkSession, location: str, schema: str, group: int) ->
     replaced, and adaptive execution sizes the files; running it again writes
     the same rows.
     """
-    try:
-        stored = spark.read.schema(f"{schema}, {LOG_GROUP_COLUMN} bigint").parquet(location)
-    except Exception:
+    if not exists(spark, location):
         return
+    stored = spark.read.schema(f"{schema}, {LOG_GROUP_COLUMN} bigint").parquet(location)
     rows = stored.where(F.col(LOG_GROUP_COLUMN) == group).checkpoint()
     if rows.isEmpty():
         return
@@ -110,19 +121,47 @@ def slot_outcomes(spark: SparkSession, location: str) -> DataFrame:
     return log.groupBy("collected_at").agg(newest).select("o.*")
 
 
-def store_responses(spark: SparkSession, batch: DataFrame, location: str) -> DataFrame:
-    """Add a batch to the stored responses and return all those of its slots.
+def last_received(keep_days: int):
+    """The stateful step: of every ticker of a slot, the response received last; ``new`` if the batch has one of the ticker.
 
-    The table is partitioned by the slots' months, and only the batch's are read.
-    Responses without a slot belong to no batch and are not returned.
+    Different responses received at the same instant are all passed on.
+    """
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        last = {who: (received, set(answers)) for who, received, answers in json.loads(state.get[0])} if state.exists else {}
+        new = set()
+        for chunk in chunks:
+            for who, received, answer in zip(chunk["who"], chunk["received"], chunk["answer"]):
+                new.add(who)
+                if who not in last or received > last[who][0]:
+                    last[who] = received, {answer}
+                elif received == last[who][0]:
+                    last[who][1].add(answer)
+        state.update((json.dumps([(who, received, sorted(answers)) for who, (received, answers) in last.items()]),))
+        state.setTimeoutDuration(keep_days * MS_PER_DAY)
+        yield pd.DataFrame([(key[0], who, answer, who in new) for who, (_, answers) in last.items() for answer in answers],
+                           columns=["slot", "who", "answer", "new"])
+    return step
+
+
+def slots_so_far(responses: DataFrame, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """For each slot that a batch of the stream touches, the responses that count so far, also those of earlier batches.
+
+    Responses without a slot belong to no batch and are left out.  Values travel as
+    JSON, which tells a null from a NaN.
     """
-    month = history.PARTITION_COLUMN
-    dated = batch.withColumn(month, F.trunc("slot", "month"))
-    dated.write.mode("append").partitionBy(month).parquet(location)
-    first, last = dated.agg(F.min(month), F.max(month)).first()
-    stored = spark.read.schema(f"{quotes.RESPONSE_SCHEMA}, {month} date").parquet(location).where(
-        F.col(month).between(F.lit(first), F.lit(last)))
-    return stored.join(broadcast_if_small(batch.select("slot").distinct()), "slot", "left_semi").select(*RESPONSE_COLUMNS)
+    answers = responses.where("slot is not null").select(
+        F.col("slot").cast("string").alias("slot"), F.to_json(F.struct("ticker")).alias("who"),
+        F.coalesce(F.col("received_at").cast("string"), F.lit("")).alias("received"),
+        F.to_json(F.struct(*quotes.VALUE_FIELDS)).alias("answer"))
+    counted = answers.groupBy("slot").applyInPandasWithState(
+        last_received(keep_days), COUNTED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.ProcessingTimeTimeout)
+    return counted.select(
+        F.from_json("who", "ticker string")["ticker"].alias("ticker"), F.col("slot").cast("timestamp_ntz").alias("slot"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.from_json("answer", quotes.VALUE_SCHEMA).alias("values"), "new").select("ticker", "slot", "received_at", "values.*", "new")
 
 
 def update_latest(spark: SparkSession, location: str, history_location: str,
@@ -149,14 +188,11 @@ def update_latest(spark: SparkSession, location: str, history_location: str,
     replace_table(newest, location)
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tickers: DataFrame,
+def process_batch(spark: SparkSession, responses: DataFrame, batch_id: int, tickers: DataFrame,
                   locations: dict[str, str]) -> None:
-    """Validate one micro-batch of responses and store its results (see the module notes)."""
-    batch = batch.select(*RESPONSE_COLUMNS).checkpoint()
-    responses = store_responses(spark, batch, locations["responses"])
-    checked = quotes.validated(responses, tickers, quotes.LENIENT).checkpoint()
-    keys = batch.select(F.col("ticker").alias("_ticker"), F.col("slot").alias("_slot"))
-    own = checked.join(keys, F.expr("ticker <=> _ticker and slot = _slot"), "left_semi")
+    """Validate the slots of one micro-batch (see ``slots_so_far``) and store its results (see the module notes)."""
+    checked = quotes.validated(responses, tickers, quotes.LENIENT, also=("new",)).checkpoint()
+    own = checked.where("new")
     accepted = quotes.to_history(own.where(F.col("reason").isNull()))
     rejected = own.where(F.col("reason").isNotNull())
     removed = rejected.select("ticker", quotes.collected_at("slot").alias("collected_at"))
@@ -178,18 +214,24 @@ def start_quote_stream(spark: SparkSession, responses: DataFrame, tickers: DataF
                        interval: str = "15 minutes") -> StreamingQuery:
     """Start the capture: one micro-batch per trigger (every ``interval``, or all available data now).
 
-    ``locations`` names the ``responses``, ``history``, ``rejects`` and ``outcomes`` folders
-    and optionally ``latest``.  The checkpoint location must be on the shared
+    ``locations`` names the ``history``, ``rejects`` and ``outcomes`` folders and
+    optionally ``latest``.  The checkpoint location must be on the shared
     file system; a restart resumes after the last committed micro-batch.
     """
     configure(spark)
     history.ensure_history(spark, locations["history"])
     listing = tickers.select("ticker", "position").checkpoint()
-    writer = (responses.writeStream
+    writer = (slots_so_far(responses).writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, listing, locations))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    # Old slots are forgotten when the next responses come; batches for that alone would never end.
+    before = spark.conf.get(EMPTY_BATCHES)
+    spark.conf.set(EMPTY_BATCHES, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(EMPTY_BATCHES, before)
 
 
 def run_available(spark: SparkSession, responses: DataFrame, tickers: DataFrame, locations: dict[str, str],
