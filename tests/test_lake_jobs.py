@@ -10,8 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import catalog, cleaning, kpis, quality, served, serving
-from tidewater.plans import refresh
+from tidewater.operators import catalog, cleaning, history, kpis, quality, quotes, served, serving
+from tidewater.plans import move, refresh
 from tidewater.plans.layers import Lake
 from tidewater.sources.csv import read_csv, write_csv
 from tidewater.sources.lake import ObjectStore, read_table
@@ -239,6 +239,36 @@ def test_a_switch_that_broke_off_is_completed(spark, monkeypatch):
     assert [spark.table(f"{names}.{table}").count() for table in "xy"] == [5, 5]
 
 
+def test_names_follow_a_moved_lake_only_if_every_copy_is_equal(spark, monkeypatch):
+    root, names = tempfile.mkdtemp(), f"t{uuid.uuid4().hex[:8]}"
+    old, new = Lake(f"{root}/old"), Lake(f"{root}/new")
+    tables = {f"{names}.numbers": f"{old.root}/gold/numbers", f"{names}.prices": f"{old.root}/quotes/prices"}
+    spark.createDataFrame([(1, None), (1, None), (2, float("nan"))], "n int, x double").write.parquet(tables[f"{names}.numbers"])
+    quote = lambda day: spark.createDataFrame([(day, "AAA", Decimal(day), None, None, None, None, T(2022, day, 1))], quotes.HISTORY_SCHEMA)
+    history.write_months(quote(2).unionAll(quote(3)), tables[f"{names}.prices"])
+    served.switch_names(spark, tables, f"{old.root}/served")
+    counts = lambda: [spark.table(name).count() for name in tables]
+    folder = lambda name: spark.table(name).inputFiles()[0]
+    copy = move.copy_table
+
+    def without_repeats(spark, name, source, target):
+        # Made-up fault: a copy that has lost a repeated row.
+        copy(spark, name, source, target)
+        spark.read.parquet(source).distinct().write.mode("overwrite").parquet(target) if "numbers" in name else None
+
+    monkeypatch.setattr(move, "copy_table", without_repeats)
+    with pytest.raises(move.CopyDiffers, match="numbers$"):
+        move.move_lake(spark, tables, old, new)
+    assert counts() == [3, 2] and all("/old/" in folder(name) for name in tables)
+    monkeypatch.undo()
+    for _ in range(2):
+        moved = move.move_lake(spark, tables, old, new)
+        assert counts() == [3, 2] and all("/new/" in folder(name) for name in tables)
+    history.append_new(spark, quote(4), moved[f"{names}.prices"])
+    served.served_locations(spark, f"{new.root}/served")
+    assert counts() == [3, 3] and spark.read.parquet(tables[f"{names}.prices"]).count() == 2
+
+
 def test_store_settings_reach_reads_by_name(spark):
     # The store's address and keys are made up for the test.
     ObjectStore("http://store.example:9000", "key", "secret").connect(spark, "s3a://made-up-bucket/lake")
