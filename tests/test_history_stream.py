@@ -15,6 +15,7 @@ from tidewater.plans.capture import QuotesRejected, capture_quotes, capture_slot
 from tidewater.session import work_root
 from tidewater.sources import replace
 from tidewater.sources.provider import fetch_snapshots, recorded_fetch
+from tidewater.streaming import live
 from tidewater.streaming import quotes as stream
 
 T = dt.datetime
@@ -261,6 +262,33 @@ def test_stream_corrections_reach_history_and_latest(spark):
     assert sorted(outcomes.values()) == [(0, 1), (2, 0)]
 
 
+def test_live_source_asks_for_the_newest_slot_only(spark):
+    root = work_root(spark, "live")
+    locations = {name: f"{root}/{name}" for name in ("history", "rejects", "outcomes")}
+    watch = f"{tempfile.mkdtemp()}/time"
+
+    def _fake_provider(ticker, slot):
+        # A made-up provider for the test: one ticker cannot be reached.
+        if ticker == "BBB":
+            raise ConnectionError("provider unreachable")
+        return {"price": slot.hour, "volume": 5}
+
+    def _clock():
+        with open(watch) as file:
+            return T.fromisoformat(file.read())
+
+    for now in ("2022-02-01T10:07:30", "2022-02-01T10:14:59", "2022-02-01T11:02:00"):
+        with open(watch, "w") as file:
+            file.write(now)
+        responses = live.live_responses(spark, _fake_provider, _tickers(spark), _clock, tasks=2)
+        stream.run_available(spark, responses, _tickers(spark), locations, f"{root}/checkpoint")
+    stored = history.read_history(spark, locations["history"]).select("ticker", F.col("price").cast("int"), F.unix_seconds("collected_at"))
+    at = lambda hour: int(T(2022, 2, 1, hour, tzinfo=dt.timezone.utc).timestamp())
+    assert _sorted(stored) == [(t, hour, at(hour)) for t in ("AAA", "CCC") for hour in (10, 11)]
+    messages = [r.message for r in stream.slot_outcomes(spark, locations["outcomes"]).collect()]
+    assert messages == ["BBB: ConnectionError: provider unreachable"] * 2
+
+
 class _State:
     """Stands in for the state of one slot."""
     def __init__(self):

@@ -29,31 +29,34 @@ NO_ANSWER = "no answer"
 Provider = Callable[[str, dt.datetime], dict]
 
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def ask(provider: Provider, ticker: str, slot: dt.datetime, clock: Callable[[], dt.datetime] = utc_now) -> tuple:
+    """One ticker's response in the columns of the response schema; what goes wrong is its ``fetch_error``."""
+    values, error = [None] * len(FIELDS), None
+    try:
+        answer = provider(ticker, slot)
+        values = [None if answer.get(f) is None else float(answer[f]) for f in FIELDS]
+    except Exception as exc:
+        error = f"{type(exc).__name__}: {exc}"
+    return ticker, slot, clock(), *values, error
+
+
 def _fetcher(provider: Provider, slot: dt.datetime, clock: Callable[[], dt.datetime]):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for ticker in batch["ticker"]:
-                row = {"ticker": ticker, "slot": slot, **{f: None for f in FIELDS}, "fetch_error": None}
-                try:
-                    values = provider(ticker, slot)
-                    for f in FIELDS:
-                        v = values.get(f)
-                        row[f] = None if v is None else float(v)
-                except Exception as exc:
-                    row["fetch_error"] = f"{type(exc).__name__}: {exc}"
-                row["received_at"] = clock()
-                rows.append(row)
-            yield pd.DataFrame(rows, columns=["ticker", "slot", "received_at", *FIELDS, "fetch_error"])
+            yield pd.DataFrame([ask(provider, ticker, slot, clock) for ticker in batch["ticker"]],
+                               columns=["ticker", "slot", "received_at", *FIELDS, "fetch_error"])
     return fetch
 
 
 def fetch_snapshots(tickers: DataFrame, provider: Provider, slot: dt.datetime, partitions: int = 8,
                     clock: Callable[[], dt.datetime] | None = None) -> DataFrame:
     """One provider response per ticker of ``tickers`` for the batch time ``slot`` (naive UTC)."""
-    now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     spread = tickers.select("ticker").repartition(partitions, F.col("ticker"))
-    return spread.mapInPandas(_fetcher(provider, slot, now), RESPONSE_SCHEMA)
+    return spread.mapInPandas(_fetcher(provider, slot, clock or utc_now), RESPONSE_SCHEMA)
 
 
 def recorded_provider(log: DataFrame, slot: dt.datetime) -> Provider:
