@@ -70,8 +70,12 @@ def delivered_share(delivered: str = "delivered_count", rows: str = "row_count")
 
 def monthly_kpis(silver_orders: DataFrame, approximate: bool = False) -> DataFrame:
     """Monthly gold: one row per purchase month, oldest first, metrics rounded to 2 places."""
-    agg = monthly_aggregates(silver_orders, approximate)
-    return agg.select(
+    return monthly_gold(monthly_aggregates(silver_orders, approximate))
+
+
+def monthly_gold(aggregates: DataFrame) -> DataFrame:
+    """Unrounded monthly measures as rows of monthly gold, oldest first."""
+    return aggregates.select(
         "month_start",
         "order_count",
         "customer_count",
@@ -82,8 +86,8 @@ def monthly_kpis(silver_orders: DataFrame, approximate: bool = False) -> DataFra
     ).orderBy("month_start")
 
 
-def delivered_with_customers(silver_orders: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """Delivered silver orders inner-joined to silver customers on ``customer_id``.
+def delivered_with_customers(silver_orders: DataFrame, silver_customers: DataFrame, *columns: str) -> DataFrame:
+    """Delivered silver orders, with further ``columns`` if named, inner-joined to silver customers on ``customer_id``.
 
     No join hint: customers grow with the data, so Spark picks a broadcast only
     when its size estimate is under the threshold and a sort-merge join
@@ -91,7 +95,7 @@ def delivered_with_customers(silver_orders: DataFrame, silver_customers: DataFra
     is pushed below the join into the order scan.
     """
     orders = silver_orders.where(F.col("order_status") == DELIVERED).select(
-        "order_id", "customer_id", "days_to_deliver")
+        "order_id", "customer_id", "days_to_deliver", *columns)
     customers = silver_customers.select("customer_id", "state")
     return orders.join(customers, "customer_id", "inner")
 
@@ -124,6 +128,12 @@ def state_aggregate(delivered: DataFrame, approximate: bool = False) -> DataFram
     )
 
 
+def state_gold(aggregates: DataFrame) -> DataFrame:
+    """Unrounded measures per state as rows of state gold, most orders first."""
+    return state_order(aggregates.select("state", "order_count", "customer_count",
+                                         round_half_away_2("avg_delivery_days").alias("avg_delivery_days")))
+
+
 def headline_results(silver_orders: DataFrame) -> DataFrame:
     """Headline figures in one row: orders, months covered, first and last month, mean delivery days.
 

@@ -10,10 +10,10 @@ recomputes from committed data.
 The incremental refresh keeps its own layout so that a new order export is
 added without rebuilding history: bronze orders are partitioned by export and
 silver orders by export and purchase month.  Applying an export replaces
-exactly its own partitions (applying it twice changes nothing); gold is then
-recomputed only for the months and states the export touches and merged with
-the untouched gold rows, which equals a full rebuild because a month's (or a
-state's) KPIs depend only on that month's (or state's) silver rows.
+exactly its own partitions (applying it twice changes nothing).  Gold comes from
+ledgers (``operators.ledger``) that know which ids each export holds per month and
+state, so the orders of earlier exports are neither read nor joined again, and the
+result equals a full rebuild, also after a corrected export.
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import month_start
 from tidewater.operators import cleaning, kpis, quality
+from tidewater.operators.ledger import Ledger, group_figures, record, recorded_steps
 from tidewater.operators.served import served_locations, switch_names
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.plans.layers import BRONZE, BRONZE_ENTITIES, GOLD, SILVER, Lake
 from tidewater.session import configure
 from tidewater.sources.csv import read_csv
 from tidewater.sources.lake import exists, read_table, write_table
-from tidewater.sources.replace import finish_replace, replace_table
+from tidewater.sources.replace import replace_table
 
 # Declared types of the four raw exports, in their column order.  Zip prefixes
 # are text so that leading zeros survive; times have no zone.
@@ -222,25 +222,27 @@ def _replace_partitions(df: DataFrame, location: str, columns: tuple[str, ...],
     writer.parquet(location)
 
 
-def _silver_orders_incremental(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table(spark, _incremental_paths(lake)["silver_orders"], lake.store)
+def _ledgers(lake: Lake) -> tuple[Ledger, Ledger]:
+    """The stored figures that monthly and state gold are made of."""
+    distinct = {"order_count": "order_id", "customer_count": "customer_id"}
+    days = {"days_sum": "sum(days_to_deliver)", "days_count": "count(days_to_deliver)"}
+    statuses = {f"{status}_count": f"count_if(order_status = '{status}')" for status in (kpis.DELIVERED, kpis.CANCELED)}
+    return (Ledger(lake.path(GOLD, "monthly_ledger"), "month_start", "date", distinct, days | statuses, foldered=True, store=lake.store),
+            Ledger(lake.path(GOLD, "state_ledger"), "state", "string", distinct, days, store=lake.store))
 
 
 def apply_order_export(spark: SparkSession, lake: Lake, export: DataFrame, export_id: str,
                        customers: DataFrame | None = None, full: bool = False) -> None:
     """Add one raw order export to the incremental lake and bring gold up to date.
 
-    ``full`` rebuilds gold from all silver (the first export); otherwise only
-    the months and states the export touches are recomputed.  ``customers``
-    (raw) replaces silver customers when given.  Changed customers and an export
-    that was applied before, which may lack rows that it had, can touch any row of
-    gold, so they rebuild it too.
+    An export that was applied before is replaced, whichever rows it held.  Gold follows
+    from the export's rows and the ledgers of what earlier ones hold.  ``customers`` (raw)
+    replaces silver customers when given; as they can touch any order, they rebuild the
+    ledgers from all silver orders, and so does ``full``.  Apply an export again if its run
+    broke off.
     """
     configure(spark)
     paths = _incremental_paths(lake)
-    before = _silver_orders_incremental(spark, lake).where(F.col(EXPORT_COLUMN) == export_id).select(
-        MONTH_COLUMN).distinct().collect() if exists(spark, paths["silver_orders"], lake.store) else []
-    full = full or bool(before) or customers is not None
     if customers is not None:
         write_table(cleaning.clean_customers(customers), paths["silver_customers"], lake.store)
     # Written into the export's own folder, so that an export without rows replaces what was there too.
@@ -249,6 +251,10 @@ def apply_order_export(spark: SparkSession, lake: Lake, export: DataFrame, expor
     silver_new = (cleaning.clean_orders(bronze)
                   .withColumn(EXPORT_COLUMN, F.lit(export_id))
                   .withColumn(MONTH_COLUMN, month_start("purchase_ts")))
+    # With its columns' types given, as an export's name may look like a number or a date.
+    silver = spark.read.schema(silver_new.schema).options(**lake.store.options() if lake.store else {})
+    before = silver.parquet(paths["silver_orders"]).where(F.col(EXPORT_COLUMN) == export_id).select(
+        MONTH_COLUMN).distinct().collect() if exists(spark, paths["silver_orders"], lake.store) else []
     _replace_partitions(silver_new, paths["silver_orders"], (EXPORT_COLUMN, MONTH_COLUMN), lake.store)
     now = {row[0] for row in silver_new.select(MONTH_COLUMN).distinct().collect()} if before else set()
     for (month,) in before:
@@ -256,43 +262,17 @@ def apply_order_export(spark: SparkSession, lake: Lake, export: DataFrame, expor
             write_table(silver_new.limit(0).drop(EXPORT_COLUMN, MONTH_COLUMN).coalesce(1),
                         f"{paths['silver_orders']}/{EXPORT_COLUMN}={export_id}/{MONTH_COLUMN}={month}", lake.store)
 
-    silver = _silver_orders_incremental(spark, lake)
-    export_rows = silver.where(F.col(EXPORT_COLUMN) == export_id)
-    customers_silver = read_table(spark, paths["silver_customers"], lake.store)
-    silver_orders = silver.drop(EXPORT_COLUMN, MONTH_COLUMN)
-    if full:
-        replace_table(kpis.monthly_kpis(silver_orders), paths["monthly"], store=lake.store)
-        replace_table(kpis.state_kpis(silver_orders, customers_silver), paths["state"], store=lake.store)
-        return
-    _refresh_months(spark, lake, silver, export_rows)
-    _refresh_states(spark, lake, silver_orders, export_rows.drop(EXPORT_COLUMN, MONTH_COLUMN), customers_silver)
-
-
-def _refresh_months(spark: SparkSession, lake: Lake, silver: DataFrame, export_rows: DataFrame) -> None:
-    """Recompute monthly gold for the export's months from those months' silver rows only."""
-    location = _incremental_paths(lake)["monthly"]
-    months = broadcast_if_small(export_rows.select(MONTH_COLUMN).distinct())
-    touched = silver.join(months, MONTH_COLUMN, "left_semi").drop(EXPORT_COLUMN, MONTH_COLUMN)
-    fresh = kpis.monthly_kpis(touched)
-    finish_replace(spark, location, store=lake.store)
-    old = read_table(spark, location, lake.store)
-    kept = old.join(months.withColumnRenamed(MONTH_COLUMN, "month_start"), "month_start", "left_anti")
-    replace_table(kept.unionByName(fresh), location, store=lake.store)
-
-
-def _refresh_states(spark: SparkSession, lake: Lake, silver_orders: DataFrame, export_orders: DataFrame,
-                    customers: DataFrame) -> None:
-    """Recompute state gold for the states of the export's delivered orders (null state included)."""
-    location = _incremental_paths(lake)["state"]
-    states = broadcast_if_small(
-        kpis.delivered_with_customers(export_orders, customers).select("state").distinct())
-    delivered = kpis.delivered_with_customers(silver_orders, customers)
-    touched = delivered.join(states, delivered["state"].eqNullSafe(states["state"]), "left_semi")
-    fresh = kpis.state_aggregate(touched)
-    finish_replace(spark, location, store=lake.store)
-    old = read_table(spark, location, lake.store)
-    kept = old.join(states, old["state"].eqNullSafe(states["state"]), "left_anti")
-    replace_table(kept.unionByName(fresh), location, store=lake.store)
+    monthly, state = _ledgers(lake)
+    whole = full or customers is not None or not (recorded_steps(spark, monthly) and recorded_steps(spark, state))
+    orders = silver.parquet(paths["silver_orders"])
+    orders = orders if whole else orders.where(F.col(EXPORT_COLUMN) == export_id)
+    record(spark, monthly, orders.withColumnRenamed(MONTH_COLUMN, "month_start"), None if whole else export_id)
+    delivered = kpis.delivered_with_customers(orders, read_table(spark, paths["silver_customers"], lake.store), EXPORT_COLUMN)
+    record(spark, state, delivered, None if whole else export_id)
+
+    mean_days = F.try_divide(F.col("days_sum").cast("double"), F.col("days_count")).alias("avg_delivery_days")
+    replace_table(kpis.monthly_gold(group_figures(spark, monthly).select("*", mean_days)), paths["monthly"], store=lake.store)
+    replace_table(kpis.state_gold(group_figures(spark, state).select("*", mean_days)), paths["state"], store=lake.store)
 
 
 def incremental_gold(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:

@@ -62,13 +62,24 @@ class ObjectStore:
                 spark.conf.set(name.replace("fs.s3a.", f"fs.s3a.bucket.{address.netloc}."), value)
 
 
-def exists(spark: SparkSession, location: str, store: ObjectStore | None = None) -> bool:
-    """Whether there is a file or folder at ``location``."""
+def _file_system(spark: SparkSession, location: str, store: ObjectStore | None):
     conf = spark._jsparkSession.sessionState().newHadoopConf()
     for name, value in (store.options() if store else {}).items():
         conf.set(name, value)
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(conf).exists(path)
+    return path.getFileSystem(conf), path
+
+
+def exists(spark: SparkSession, location: str, store: ObjectStore | None = None) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    files, path = _file_system(spark, location, store)
+    return files.exists(path)
+
+
+def matching_paths(spark: SparkSession, pattern: str, store: ObjectStore | None = None) -> list[str]:
+    """Files and folders whose path matches ``pattern``, in which ``*`` stands for any part of a name."""
+    files, path = _file_system(spark, pattern, store)
+    return [found.getPath().toString() for found in files.globStatus(path) or []]
 
 
 def read_table(spark: SparkSession, location: str, store: ObjectStore | None = None) -> DataFrame:
