@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_if_small
+from tidewater.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from tidewater.sources.lake import ObjectStore, matching_paths
 
 EXPORT = "export_id"
@@ -109,13 +109,18 @@ def record(spark: SparkSession, ledger: Ledger, rows: DataFrame, export_id: str
     taken_back = keys.where(F.col(EXPORT) == export_id).withColumn("refs", -F.col("refs"))
     _write_keys(ledger, _summed_keys(ledger, held.unionByName(taken_back) if steps else held), step)
 
-    changed = _read(spark, ledger, "keys", [step]).withColumnRenamed("refs", "change").withColumn("known", F.lit(0).cast("long"))
+    written = spark.read.schema(keys.schema).options(**ledger.options()).parquet(f"{ledger.location}/keys/step={step}")
+    changed = written.withColumnRenamed("refs", "change").withColumn("known", F.lit(0).cast("long"))
     if steps:
+        per_group = written.groupBy(F.col(ledger.group).cast("string")).count().collect()
         if ledger.foldered:
-            groups = [row[0] for row in changed.select(F.col(ledger.group).cast("string")).distinct().collect()]
+            groups = [group for group, _ in per_group]
             same = F.col(ledger.group).isin([F.lit(g).cast(ledger.group_type) for g in groups if g is not None])
             keys = keys.where(same | F.col(ledger.group).isNull() if None in groups else same)
-        known = keys.join(broadcast_if_small(changed.select("key").distinct()), "key", "left_semi")
+        wanted = written.select("key")
+        if sum(count for _, count in per_group) <= DEFAULT_MAX_BROADCAST_ROWS:
+            wanted = F.broadcast(wanted)
+        known = keys.join(wanted, "key", "left_semi")
         changed = changed.unionByName(known.withColumnRenamed("refs", "known").withColumn("change", F.lit(0).cast("long")))
     per_key = changed.groupBy(ledger.group, "kind", "key").agg(F.sum("known").alias("known"), F.sum("change").alias("change"))
     more = (F.col("known") + F.col("change") > 0).cast("long") - (F.col("known") > 0).cast("long")

@@ -19,6 +19,7 @@ result equals a full rebuild, also after a corrected export.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -266,13 +267,19 @@ def apply_order_export(spark: SparkSession, lake: Lake, export: DataFrame, expor
     whole = full or customers is not None or not (recorded_steps(spark, monthly) and recorded_steps(spark, state))
     orders = silver.parquet(paths["silver_orders"])
     orders = orders if whole else orders.where(F.col(EXPORT_COLUMN) == export_id)
-    record(spark, monthly, orders.withColumnRenamed(MONTH_COLUMN, "month_start"), None if whole else export_id)
     delivered = kpis.delivered_with_customers(orders, read_table(spark, paths["silver_customers"], lake.store), EXPORT_COLUMN)
-    record(spark, state, delivered, None if whole else export_id)
-
     mean_days = F.try_divide(F.col("days_sum").cast("double"), F.col("days_count")).alias("avg_delivery_days")
-    replace_table(kpis.monthly_gold(group_figures(spark, monthly).select("*", mean_days)), paths["monthly"], store=lake.store)
-    replace_table(kpis.state_gold(group_figures(spark, state).select("*", mean_days)), paths["state"], store=lake.store)
+
+    def bring_up_to_date(ledger: Ledger, rows: DataFrame, gold: Callable[[DataFrame], DataFrame], location: str) -> None:
+        record(spark, ledger, rows, None if whole else export_id)
+        replace_table(gold(group_figures(spark, ledger).select("*", mean_days)), location, store=lake.store)
+
+    # Neither table needs the other, and their many short jobs leave cores idle.
+    with ThreadPoolExecutor(2) as pool:
+        for done in [pool.submit(bring_up_to_date, monthly, orders.withColumnRenamed(MONTH_COLUMN, "month_start"),
+                                 kpis.monthly_gold, paths["monthly"]),
+                     pool.submit(bring_up_to_date, state, delivered, kpis.state_gold, paths["state"])]:
+            done.result()
 
 
 def incremental_gold(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
