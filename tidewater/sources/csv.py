@@ -16,8 +16,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.csv_parts import parse_records, read_records
+
 NULL_MARKER = "\u0000"
 
 CSV_OPTIONS = {
@@ -39,26 +42,39 @@ CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             overrides: Mapping[str, str] | None = None, line_breaks: bool = True, **options: str) -> DataFrame:
+             overrides: Mapping[str, str] | None = None, line_breaks: bool = True,
+             whole_bytes: int = 2 << 30, **options: str) -> DataFrame:
     """Read a CSV export with a header into typed columns.
 
     With ``schema`` the types are declared and the file is read once.  Without
     it, types are inferred and ``overrides`` (column name -> Spark SQL type)
-    pins the columns that must not be inferred, such as codes with leading zeros.
+    pins the columns that must not be inferred, such as codes with leading zeros;
+    if it names every column, nothing is inferred.
 
-    ``line_breaks`` says that quoted text may hold line breaks; such a file is read
-    by one task.  Without, a file is split among tasks and a stray line break fails
-    the read.
+    ``line_breaks`` says that quoted text may hold line breaks.  One task reads such a
+    file of up to ``whole_bytes``; if there are larger ones, all are read in parts
+    (``csv_parts``), with the same rows but more work a byte.  Without ``line_breaks``
+    a file is always split among tasks, and a stray line break fails the read.
     """
     opts = {**CSV_OPTIONS, "multiLine": str(line_breaks).lower(), **options}
-    if schema is not None:
-        return spark.read.options(**opts).schema(schema).csv(path)
-    inferred = spark.read.options(**opts).option("inferSchema", "true").csv(path)
-    if not overrides:
-        return inferred
-    ddl = ", ".join(
-        f"`{f.name}` {overrides.get(f.name, f.dataType.simpleString())}" for f in inferred.schema.fields)
-    return spark.read.options(**opts).schema(ddl).csv(path)
+    if schema is None:
+        schema = _inferred_schema(spark, path, opts, overrides or {})
+    if line_breaks and _largest_file(spark, path, options) > whole_bytes:
+        return parse_records(read_records(spark, path, opts["sep"], options), schema, {**opts, "header": "false"})
+    return spark.read.options(**opts).schema(schema).csv(path)
+
+
+def _inferred_schema(spark: SparkSession, path: str, opts: Mapping[str, str], overrides: Mapping[str, str]) -> str:
+    # The header alone gives the names; types are sought only if a column isn't pinned.
+    fields = spark.read.options(**opts).csv(path).schema.fields
+    if not {f.name for f in fields} <= set(overrides):
+        fields = spark.read.options(**opts).option("inferSchema", "true").csv(path).schema.fields
+    return ", ".join(f"`{f.name}` {overrides.get(f.name, f.dataType.simpleString())}" for f in fields)
+
+
+def _largest_file(spark: SparkSession, path: str, options: Mapping[str, str]) -> int:
+    # Only the files' lengths are read, not their content.
+    return spark.read.options(**options).format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
 
 
 def write_csv(df: DataFrame, path: str) -> str:
