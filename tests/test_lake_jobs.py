@@ -171,7 +171,8 @@ def test_refresh_layers_builds_every_table_and_reruns_the_same(spark):
     }
     lake = Lake(f"{root}/lake")
     first = {(r[0], r[1]): r[2] for r in refresh.refresh_layers(spark, manifest, lake).collect()}
-    second = {(r[0], r[1]): r[2] for r in refresh.refresh_layers(spark, manifest, lake).collect()}
+    watch = quality.Watch()
+    second = {(r[0], r[1]): r[2] for r in refresh.refresh_layers(spark, manifest, lake, watch=watch).collect()}
     assert first == second
     assert first[("bronze", "orders")] == len(_orders())
     assert first[("silver", "orders")] == len(_orders()) - 1
@@ -180,6 +181,7 @@ def test_refresh_layers_builds_every_table_and_reruns_the_same(spark):
         1 for r in _orders() if r[0] and r[2] and r[2].strip().lower() == "delivered")
     checks = refresh.quality_run(spark, lake).collect()
     assert len(checks) == 5
+    assert watch.results(spark).collect() == checks  # the figures taken while writing need no scan
 
 
 def test_a_corrected_export_takes_its_old_months_along(spark):

@@ -86,9 +86,11 @@ def _row_counts(spark: SparkSession, tables: list[tuple[str, str, str]], store=N
     return result
 
 
-def ingest_entity(spark: SparkSession, csv_path: str, entity: str, lake: Lake) -> str:
+def ingest_entity(spark: SparkSession, csv_path: str, entity: str, lake: Lake, watch: quality.Watch | None = None) -> str:
     """Land one CSV export as the bronze table of ``entity``, replacing the previous one."""
     raw = read_csv(spark, csv_path, schema=EXPORT_SCHEMAS[entity], line_breaks=entity in FREE_TEXT)
+    if watch and entity == "orders":
+        raw = watch.over("bronze_orders", raw)
     return write_table(raw, lake.bronze(entity), lake.store)
 
 
@@ -112,15 +114,16 @@ def bronze_ingest(spark: SparkSession, manifest: Mapping[str, str], lake: Lake)
     return result
 
 
-def build_silver(spark: SparkSession, lake: Lake) -> None:
+def build_silver(spark: SparkSession, lake: Lake, watch: quality.Watch | None = None) -> None:
     """Silver orders and customers from the stored bronze tables."""
     bronze_orders = read_table(spark, lake.bronze("orders"), lake.store)
     bronze_customers = read_table(spark, lake.bronze("customers"), lake.store)
-    write_table(cleaning.clean_orders(bronze_orders), lake.silver("orders"), lake.store)
+    orders = cleaning.clean_orders(bronze_orders)
+    write_table(watch.over("silver_orders", orders) if watch else orders, lake.silver("orders"), lake.store)
     write_table(cleaning.clean_customers(bronze_customers), lake.silver("customers"), lake.store)
 
 
-def build_gold(spark: SparkSession, lake: Lake) -> None:
+def build_gold(spark: SparkSession, lake: Lake, watch: quality.Watch | None = None) -> None:
     """Monthly and state gold from the stored silver tables.
 
     Gold is replaced as incremental refreshes do it, so that a replacement which one
@@ -128,8 +131,11 @@ def build_gold(spark: SparkSession, lake: Lake) -> None:
     """
     orders = read_table(spark, lake.silver("orders"), lake.store)
     customers = read_table(spark, lake.silver("customers"), lake.store)
-    replace_table(kpis.monthly_kpis(orders), lake.gold("monthly_kpis"), store=lake.store)
-    replace_table(kpis.state_kpis(orders, customers), lake.gold("state_kpis"), store=lake.store)
+    monthly, state = kpis.monthly_kpis(orders), kpis.state_kpis(orders, customers)
+    if watch:
+        monthly, state = watch.over("monthly_gold", monthly), watch.over("state_gold", state)
+    replace_table(monthly, lake.gold("monthly_kpis"), store=lake.store)
+    replace_table(state, lake.gold("state_kpis"), store=lake.store)
 
 
 def layer_tables(lake: Lake) -> list[tuple[str, str, str]]:
@@ -156,13 +162,17 @@ def run_stages(stages: list[tuple[str, Callable[[], object]]], retries: int = 1)
             attempt += 1
 
 
-def refresh_layers(spark: SparkSession, manifest: Mapping[str, str], lake: Lake, retries: int = 1) -> DataFrame:
-    """Full rebuild: bronze from the CSV manifest, then silver, then gold; report each table's rows."""
+def refresh_layers(spark: SparkSession, manifest: Mapping[str, str], lake: Lake, retries: int = 1,
+                   watch: quality.Watch | None = None) -> DataFrame:
+    """Full rebuild: bronze from the CSV manifest, then silver, then gold; report each table's rows.
+
+    ``watch`` takes the quality checks' figures on the way.
+    """
     configure(spark)
     run_stages([
-        ("bronze", lambda: [ingest_entity(spark, path, entity, lake) for entity, path in manifest.items()]),
-        ("silver", lambda: build_silver(spark, lake)),
-        ("gold", lambda: build_gold(spark, lake)),
+        ("bronze", lambda: [ingest_entity(spark, path, entity, lake, watch) for entity, path in manifest.items()]),
+        ("silver", lambda: build_silver(spark, lake, watch)),
+        ("gold", lambda: build_gold(spark, lake, watch)),
     ], retries=retries)
     return _row_counts(spark, layer_tables(lake), lake.store)
 
@@ -190,8 +200,9 @@ def checked_refresh(spark: SparkSession, manifest: Mapping[str, str], lake: Lake
     served = served_locations(spark, record)
     spare = next(copy for copy in (replace(lake, root=f"{lake.root.rstrip('/')}/{turn}") for turn in ("a", "b"))
                  if copy.gold("monthly_kpis") not in served.values())
-    refresh_layers(spark, manifest, spare, retries)
-    results = quality.enforce(quality_run(spark, spare, **thresholds))
+    watch = quality.Watch()
+    refresh_layers(spark, manifest, spare, retries, watch)
+    results = quality.enforce(watch.results(spark, **thresholds))
     switch_names(spark, {f"{names}{layer}.{table}": location for layer, table, location in layer_tables(spare)}, record)
     return results
 
