@@ -178,6 +178,28 @@ def test_captures_go_on_after_a_failed_one_and_end_in_few_sorted_files(spark):
     assert [r.ticker for r in february.collect()] == ["AAA"] * 3 + ["BBB"] * 2 + ["CCC"] * 2
 
 
+def test_more_batch_times_take_no_more_jobs(spark):
+    slots = [T(2022, 1, 31, 20) + i * dt.timedelta(minutes=15) for i in range(24)]
+    # Made-up answers: BBB fails in every fifth slot, CCC never answers.
+    answers = [(t, s, 10.0 + i, 9.0, 11.0, 8.0, 5.0, "timeout" if t == "BBB" and i % 5 == 0 else None)
+               for i, s in enumerate(slots) for t in ("AAA", "BBB")]
+    log = spark.createDataFrame(answers, "ticker string, requested_at timestamp_ntz, last_price double, open double, "
+                                         "day_high double, day_low double, last_volume double, error string")
+    location, jobs = f"{work_root(spark, 'jobs')}/history", []
+    for part in (slots[:2], slots[2:]):
+        spark.sparkContext.setJobGroup(f"{location}-{len(part)}", "captures")
+        failures = capture_slots(spark, _tickers(spark), recorded_fetch(log), part, location, slots_per_pass=30)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{location}-{len(part)}")))
+        assert list(failures) == part
+        assert all(("BBB: timeout" in message) == (slots.index(slot) % 5 == 0) for slot, message in failures.items())
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert 0 < jobs[1] <= jobs[0] + 5
+    before = _sorted(history.read_history(spark, location))
+    assert len(before) == 24 + 19
+    capture_slots(spark, _tickers(spark), recorded_fetch(log), slots, location, slots_per_pass=10)
+    assert _sorted(history.read_history(spark, location)) == before
+
+
 def test_an_append_completes_a_broken_off_replacement_first(spark):
     def lost(rows, location):
         raise OSError("lost while writing")

@@ -11,7 +11,7 @@ unique:
 * ``append_new`` only adds rows whose key is not stored yet: stored rows are
   never rewritten, and a batch retried after a failure adds nothing twice
   (Spark commits a write's files at job end, so a failed attempt leaves none);
-  ``append_batch`` does this for the rows of one batch time with fewer jobs;
+  ``append_batches`` does this for known batch times with fewer jobs;
 * ``replace_keys`` stores a batch so that its rows supersede stored rows of
   the same key.  Rows of new keys are appended; only months where the batch
   supersedes a stored row (a late or retried response) are rewritten.
@@ -133,13 +133,15 @@ def append_new(spark: SparkSession, rows: DataFrame, location: str) -> str:
     return location
 
 
-def append_batch(spark: SparkSession, rows: DataFrame, location: str, slot: dt.datetime) -> str:
-    """Append the rows of one batch time (naive UTC) except for tickers that it is stored for already."""
+def append_batches(spark: SparkSession, rows: DataFrame, location: str, first: dt.datetime, last: dt.datetime) -> str:
+    """Append the rows of the batch times from ``first`` to ``last`` (naive UTC) whose key is not stored yet."""
     finish_replace(spark, location, _overwrite_months)
+    months = [F.lit(time.date().replace(day=1)) for time in (first, last)]
+    times = [F.lit(time.replace(tzinfo=dt.timezone.utc)) for time in (first, last)]
     stored = spark.read.schema(_stored_schema(HISTORY_SCHEMA)).parquet(ensure_history(spark, location)).where(
-        (F.col(PARTITION_COLUMN) == F.lit(slot.date().replace(day=1)))
-        & (F.col("collected_at") == F.lit(slot.replace(tzinfo=dt.timezone.utc))))
-    _append(rows.select(*HISTORY_COLUMNS).join(stored.select("ticker"), "ticker", "left_anti").select(*HISTORY_COLUMNS), location)
+        F.col(PARTITION_COLUMN).between(*months) & F.col("collected_at").between(*times))
+    _append(rows.select(*HISTORY_COLUMNS).join(stored.select(*KEY_COLUMNS), list(KEY_COLUMNS), "left_anti").select(*HISTORY_COLUMNS),
+            location)
     return location
 
 

@@ -16,7 +16,7 @@ same prices.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,13 +73,15 @@ def recorded_provider(log: DataFrame, slot: dt.datetime) -> Provider:
     return answer
 
 
-def recorded_fetch(log: DataFrame) -> Callable[[DataFrame, dt.datetime], DataFrame]:
-    """Like ``fetch_snapshots``, from a recorded log; errors keep their wording."""
-    def fetch(tickers: DataFrame, slot: dt.datetime) -> DataFrame:
-        at = F.lit(slot).cast("timestamp_ntz")
-        answers = recorded_responses(log.where(F.col("requested_at") == at)).withColumn("answered", F.lit(True))
-        return tickers.select("ticker").join(answers, "ticker", "left").select(
-            "ticker", at.alias("slot"), at.alias("received_at"), *FIELDS,
+def recorded_fetch(log: DataFrame) -> Callable[[DataFrame, Sequence[dt.datetime]], DataFrame]:
+    """Like ``fetch_snapshots``, for many slots at once and from a recorded log; errors keep their wording."""
+    def fetch(tickers: DataFrame, slots: Sequence[dt.datetime]) -> DataFrame:
+        times = tickers.sparkSession.createDataFrame([(slot,) for slot in slots], "slot timestamp_ntz")
+        first, last = (F.lit(slot).cast("timestamp_ntz") for slot in (min(slots), max(slots)))
+        answers = recorded_responses(log.where(F.col("requested_at").between(first, last))).drop("received_at")
+        return tickers.select("ticker").crossJoin(F.broadcast(times)).join(
+            answers.withColumn("answered", F.lit(True)), ["ticker", "slot"], "left").select(
+            "ticker", "slot", F.col("slot").alias("received_at"), *FIELDS,
             F.when(F.col("answered"), F.col("fetch_error")).otherwise(NO_ANSWER).alias("fetch_error"))
     return fetch
 
