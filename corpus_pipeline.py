@@ -60,7 +60,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of at most 1,024 tokens."""
+    """Pack the documents into sequences of at most 1,024 tokens; every piece comes with its token ids."""
     return packing.packed_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", max_tokens=1024, end_id=2)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, source string, text string"
@@ -31,3 +34,16 @@ def test_documents_without_id_take_their_share_of_the_mix(spark):
     sources = Counter(r.source for r in mixed)
     assert abs(sources["a"] - 571) <= 2 and abs(sources["b"] - 229) <= 2
     assert 0.4 < sum(r.doc_id is None for r in mixed) / len(mixed) < 0.6
+
+
+def test_training_sequences_hold_the_tokens_of_all_documents(spark, tokenizers):
+    rows = [(7, "s", prose(1, 900)), (7, "s", prose(2)), (None, "s", prose(3)), (8, None, None)]
+    pieces = corpus_pipeline.training_sequences(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert all(len(r.ids) == 4 * r.length for r in pieces) and max(r.piece for r in pieces) > 0
+    tokenizer = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
+    want = Counter()
+    for doc_id, _, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
+        first = len(ids) % 4096 or 4096
+        want.update((doc_id, ids[max(end - 4096, 0): end]) for end in range(first, len(ids) + 1, 4096))
+    assert Counter((r.doc_id, bytes(r.ids)) for r in pieces) == want

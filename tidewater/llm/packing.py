@@ -202,12 +202,13 @@ def pack(pieces: DataFrame, max_tokens: int) -> DataFrame:
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024, end_id: int = 2,
                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Cut and pack all documents; returns every piece with its checksum and place.
+    """Cut and pack all documents; returns every piece with its checksum, its place and its ``ids``.
 
-    The ids themselves are those of ``token_pieces``; here they are reduced to
-    ``ids_crc32``, so that the plan and the places move only narrow rows.  Rows
-    that repeat a doc_id are packed like any others.
+    The plan and the places move only narrow rows; the ids (see ``token_pieces``) join
+    them at the end, and are not read where a query drops them.  Rows that repeat a
+    doc_id are packed like any others.
     """
     pieces = token_pieces(docs, tokenizer_path, max_tokens, end_id, doc_id, text)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(stored(narrow, "pieces"), max_tokens)
+    pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids",
+                                  F.monotonically_increasing_id().alias("row")), "pieces")
+    return pack(pieces.drop("ids"), max_tokens).join(pieces.select("row", "ids"), "row").drop("row")
