@@ -271,6 +271,16 @@ def test_names_follow_a_moved_lake_only_if_every_copy_is_equal(spark, monkeypatc
     assert counts() == [3, 3] and spark.read.parquet(tables[f"{names}.prices"]).count() == 2
 
 
+def test_tables_are_compared_without_moving_rows(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "a string, b string, x double")
+    rows = [("p", None, 1.5), ("p", None, 1.5), (None, "q", float("nan")), ("p", "q", None)]
+    assert not move.rows_differ(table(*rows), table(*rows[::-1]).repartition(3))
+    for other in (rows[1:], [*rows[1:], rows[2]], [(None, "p", 1.5), *rows[1:]], [*rows[:3], ("p", "q", 0.0)]):
+        assert move.rows_differ(table(*rows), table(*other))
+    assert move.rows_differ(table(*rows), table(*rows).withColumnRenamed("b", "c"))
+    assert "hashpartitioning" not in move.row_sums(table(*rows))._jdf.queryExecution().toString()
+
+
 def test_store_settings_reach_reads_by_name(spark):
     # The store's address and keys are made up for the test.
     ObjectStore("http://store.example:9000", "key", "secret").connect(spark, "s3a://made-up-bucket/lake")

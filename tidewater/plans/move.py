@@ -14,22 +14,27 @@ from tidewater.session import configure
 
 log = logging.getLogger(__name__)
 
-TIMES = "_times"
+#: What the hashes of a row begin with, so that each is another.
+SALTS = ("first", "second", "third", "fourth")
 
 
 class CopyDiffers(RuntimeError):
     """Some copies differ from their source; the message names them."""
 
 
+def row_sums(table: DataFrame) -> DataFrame:
+    """One row for a table of plain columns: how many rows it has, and the sums of four independent 64-bit hashes of each."""
+    # A hash passes over nulls, so it is told where they are.
+    values = [part for name in table.columns for part in (F.col(f"`{name}`").isNull(), F.col(f"`{name}`"))]
+    return table.agg(F.count("*"), *[F.sum(F.xxhash64(F.lit(salt), *values).cast("decimal(20,0)")) for salt in SALTS])
+
+
 def rows_differ(one: DataFrame, other: DataFrame) -> bool:
     """Whether two tables differ in their columns, types or rows; repeated rows count, their order doesn't.
 
-    Equal rows are added up before they move, with the other table's counted below zero.
+    No row moves for it.  Tables that differ agree in all sums by a chance of about 1 in 2^256.
     """
-    if one.dtypes != other.dtypes:
-        return True
-    both = one.withColumn(TIMES, F.lit(1)).unionAll(other.withColumn(TIMES, F.lit(-1)))
-    return not both.groupBy(*one.columns).agg(F.sum(TIMES).alias(TIMES)).where(F.col(TIMES) != 0).isEmpty()
+    return one.dtypes != other.dtypes or row_sums(one).first() != row_sums(other).first()
 
 
 def copy_table(spark: SparkSession, name: str, source: str, target: str) -> None:
