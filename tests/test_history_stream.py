@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -247,6 +248,28 @@ def test_compacting_a_closed_log_group_keeps_its_rows(spark):
     assert files == 1
 
 
+def test_batches_cost_no_more_tasks_and_files_with_more_shuffle_partitions(spark):
+    root = work_root(spark, "partitions")
+    locations = {name: f"{root}/{name}" for name in ("history", "rejects", "outcomes")}
+    slots = [T(2022, 2, 1) + i * dt.timedelta(minutes=15) for i in range(60)]
+    # Made-up responses: the second ticker never has a price.
+    _write_chunk(spark, [(t, s, s, price, 1.0, 1.0, 1.0, 1.0, None) for s in slots for t, price in (("AAA", 5.0), ("BBB", None))],
+                 f"{root}/feed/c0")
+    before = spark.conf.get(stream.SHUFFLE_PARTITIONS)
+    spark.conf.set(stream.SHUFFLE_PARTITIONS, "40")
+    try:
+        stream.run_available(spark, stream.response_stream(spark, f"{root}/feed/*"), _tickers(spark), locations, f"{root}/checkpoint")
+        assert spark.conf.get(stream.SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(stream.SHUFFLE_PARTITIONS, before)
+    assert history.read_history(spark, locations["history"]).count() == 60
+    for name in ("rejects", "outcomes"):
+        log = spark.read.parquet(locations[name])
+        assert log.count() == 60 and len(log.inputFiles()) == 1
+    state = Path(root.removeprefix("file:")) / "checkpoint" / "state" / "0"
+    assert len([folder for folder in state.iterdir() if folder.name.isdigit()]) == stream.STATE_PARTITIONS
+
+
 def test_stream_corrections_reach_history_and_latest(spark):
     """Made-up responses, one micro-batch each: a lower retry, a rejected only quote of a month, and old responses last."""
     root = work_root(spark, "corrections")

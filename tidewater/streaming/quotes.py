@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,10 @@ LATEST_SCHEMA = quotes.HISTORY_SCHEMA
 KEEP_DAYS = 7
 MS_PER_DAY = 86_400_000
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+ADAPTIVE = "spark.sql.adaptive.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+#: Most partitions of a new stream's state.  Each costs every micro-batch a task of about half a second, however few its slots.
+STATE_PARTITIONS = 24
 STATE_SCHEMA = "responses string"
 COUNTED_SCHEMA = "slot string, who string, answer string, new boolean"
 REJECT_COLUMNS = ("batch_id", "ticker", "slot", "reason")
@@ -61,6 +66,19 @@ OUTCOME_SCHEMA = ("batch_id bigint, collected_at timestamp, accepted_count bigin
                   "failed boolean, message string")
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Runtime settings for a while; the former ones come back afterwards."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def response_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Provider responses from Parquet files under ``feed_dir``, read as a stream with the declared schema."""
     return (spark.readStream.schema(quotes.RESPONSE_SCHEMA)
@@ -190,7 +208,18 @@ def update_latest(spark: SparkSession, location: str, history_location: str,
 
 def process_batch(spark: SparkSession, responses: DataFrame, batch_id: int, tickers: DataFrame,
                   locations: dict[str, str]) -> None:
-    """Validate the slots of one micro-batch (see ``slots_so_far``) and store its results (see the module notes)."""
+    """Validate the slots of one micro-batch (see ``slots_so_far``) and store its results (see the module notes).
+
+    A stream's own session plans without adaptive execution, because its state has a fixed
+    number of partitions.  The queries here have no state: with it, their tasks and
+    files follow the size of the batch instead of that number.
+    """
+    with _settings(responses.sparkSession, {ADAPTIVE: "true", SHUFFLE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS)}):
+        _store_batch(spark, responses, batch_id, tickers, locations)
+
+
+def _store_batch(spark: SparkSession, responses: DataFrame, batch_id: int, tickers: DataFrame,
+                 locations: dict[str, str]) -> None:
     checked = quotes.validated(responses, tickers, quotes.LENIENT, also=("new",)).checkpoint()
     own = checked.where("new")
     accepted = quotes.to_history(own.where(F.col("reason").isNull()))
@@ -225,13 +254,10 @@ def start_quote_stream(spark: SparkSession, responses: DataFrame, tickers: DataF
               .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, listing, locations))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), STATE_PARTITIONS)
     # Old slots are forgotten when the next responses come; batches for that alone would never end.
-    before = spark.conf.get(EMPTY_BATCHES)
-    spark.conf.set(EMPTY_BATCHES, "false")
-    try:
+    with _settings(spark, {EMPTY_BATCHES: "false", SHUFFLE_PARTITIONS: str(partitions)}):
         return writer.start()
-    finally:
-        spark.conf.set(EMPTY_BATCHES, before)
 
 
 def run_available(spark: SparkSession, responses: DataFrame, tickers: DataFrame, locations: dict[str, str],
